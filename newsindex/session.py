@@ -7,6 +7,7 @@ read from ``spark.checkpoint.dir``, which a cluster points at shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,18 +33,24 @@ def build_session(master: str | None = None, app_name: str = "newsindex",
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Raises when it is not set: intermediate state must live on storage every
-    executor can reach, never on one machine's local disk.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder). On
+    a cluster it must be set, pointing at storage every executor can reach;
+    only a local-mode session without it gets a private temporary folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return folder.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="newsindex-work-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -52,8 +59,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``Dataset.checkpoint`` use the shared work folder; return it."""
+    """Make ``DataFrame.checkpoint`` write below the shared work folder; return that folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     folder = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared work folder.
+
+    Iterative jobs call this every few rounds so plans stay small and a lost
+    executor never forces a recomputation from the first round.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
