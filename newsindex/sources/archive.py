@@ -80,6 +80,16 @@ def empty_feed(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     return spark.createDataFrame([], table_schema(layout))
 
 
+def relative_source_file(root: str) -> Column:
+    """Path of the file a row came from, relative to the archive root's parent folder.
+
+    For root ``.../events`` this is ``events/YYYY/MM/DD/[sub/]name``.
+    """
+    base = re.escape(root.rstrip("/").rsplit("/", 1)[-1])
+    return F.regexp_extract(F.col("_metadata.file_path"),
+                            rf".*/({base}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/.+)$", 1)
+
+
 def bind_fields(lines: DataFrame, layout: FeedLayout, source_file: Column) -> DataFrame:
     """Bind the tab-separated fields of ``value`` lines to the layout's names."""
     fields = F.split(F.col("value"), "\t", -1)
@@ -123,10 +133,7 @@ def read_archive(spark: SparkSession, root: str, layout: FeedLayout,
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_feed(spark, layout)
         raise
-    base = re.escape(root.rsplit("/", 1)[-1])
-    relative = F.regexp_extract(
-        F.col("_metadata.file_path"), rf".*/({base}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/.+)$", 1)
-    rows = bind_fields(lines, layout, relative)
+    rows = bind_fields(lines, layout, relative_source_file(root))
     return rows.where(in_range("source_file", layout.suffix, start, end))
 
 
