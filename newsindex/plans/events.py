@@ -374,6 +374,19 @@ def tone_goldstein_correlation(spark: SparkSession, root: str, start: str = DEFA
     return agg.select("month", "pairs", F.when(defined, F.col("r")).alias("correlation"))
 
 
+TONE_GOLDSTEIN_CORRELATION_SQL = f"""
+WITH p AS (
+  SELECT substr(event_day, 1, 6) AS month,
+         CAST({number_sql('goldstein')} AS DOUBLE) AS g, CAST({number_sql('avg_tone')} AS DOUBLE) AS t
+  FROM news_events WHERE {EVENTS_IN_RANGE}
+)
+SELECT month, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND var_pop(g) > 0 AND var_pop(t) > 0 THEN corr(g, t) END
+         AS correlation
+FROM p WHERE g IS NOT NULL AND t IS NOT NULL GROUP BY month
+"""
+
+
 def event_geo_grid(spark: SparkSession, root: str, start: str = DEFAULT_START,
                    end: str = DEFAULT_END) -> DataFrame:
     """Monthly event counts and mean Goldstein score on a one-degree grid of action places."""
