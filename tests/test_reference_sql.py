@@ -1,0 +1,55 @@
+"""Every job that has a reference SQL statement returns the same rows as it.
+
+The statements run in DuckDB over the same tables; rows compare as
+multisets, floating-point values within a relative 1e-9.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from newsindex.plans import articles, events, files, mentions, panel, quality
+from tests.conftest import data_dir
+from tests.helpers import assert_same_rows, duck
+
+MODULES = (events, mentions, articles, files, quality, panel)
+
+
+def _cases():
+    for module in MODULES:
+        for name in sorted(vars(module)):
+            if name.endswith("_SQL") and hasattr(module, name[:-4].lower()):
+                yield pytest.param(module, name[:-4].lower(), getattr(module, name),
+                                   id=name[:-4].lower())
+
+
+CASES = list(_cases())
+
+
+def test_every_module_has_cases():
+    assert len(CASES) >= 60
+
+
+@pytest.mark.parametrize("module,job,sql", CASES)
+def test_job_matches_sql(spark, module, job, sql):
+    root = data_dir("sf0.01")
+    got = getattr(module, job)(spark, root).toPandas()
+    want = duck(root).execute(sql).df()
+    assert_same_rows(got, want)
+
+
+ODD_JOBS = ["bilateral_index", "confidence_index", "theme_index", "volume_index",
+            "theme_extract", "dedup_events", "dedup_mentions", "dedup_articles",
+            "duplicate_event_groups", "top_country_pairs", "rising_themes",
+            "events_validation", "mentions_validation", "articles_validation",
+            "redelivery_resolution", "manifest_reconcile", "day_key_audit", "daily_panel",
+            "article_mention_link", "theme_cooccurrence", "first_mention_lag"]
+
+
+@pytest.mark.parametrize("module,job,sql", [c for c in CASES if c.values[1] in ODD_JOBS])
+def test_job_matches_sql_on_odd_rows(spark, module, job, sql):
+    """The small table set with nulls, repeated rows and repeated keys."""
+    root = data_dir("odd")
+    got = getattr(module, job)(spark, root).toPandas()
+    want = duck(root).execute(sql).df()
+    assert_same_rows(got, want)
