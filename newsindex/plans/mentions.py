@@ -79,16 +79,19 @@ FROM event_mentions WHERE {MENTIONS_IN_RANGE}
 
 
 def approx_distinct_sources_daily(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                                  end: str = DEFAULT_END, rsd: float = 0.01) -> DataFrame:
-    """Per mention day: exact mention count and a HyperLogLog estimate of distinct outlets.
+                                  end: str = DEFAULT_END, lg_k: int = 14) -> DataFrame:
+    """Per mention day: exact mention count and a sketch estimate of distinct outlets.
 
-    The sketch keeps a fixed-size state per day whatever the number of
-    outlets, and merges across tasks; ``rsd`` is its relative standard error.
+    A HyperLogLog sketch (``hll_sketch_agg``) keeps a state of at most
+    ``2**lg_k`` slots per day, whatever the number of outlets, and merges
+    across tasks. Small days stay in its exact list mode; at ``lg_k=14`` the
+    relative standard error of large days is about 0.8%.
     """
     mentions = load_mentions(spark, root, start, end)
     return mentions.groupBy(day_key("mention_time").alias("day")).agg(
         F.count(F.lit(1)).alias("mentions"),
-        F.approx_count_distinct("source_name", rsd).cast("double").alias("distinct_sources"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("source_name", lg_k)).cast("double")
+        .alias("distinct_sources"),
     )
 
 
