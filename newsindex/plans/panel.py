@@ -26,7 +26,8 @@ from newsindex.operators.timeseries import dated, trailing_stats
 from newsindex.plans.articles import load_articles, volume_index
 from newsindex.plans.events import bilateral_index, bilateral_series, load_events
 from newsindex.plans.mentions import load_mentions
-from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START
+from newsindex.sources.feeds import ArchiveSource, TableSource
+from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS
 from newsindex.sources.sinks import upsert_partitions, write_csv
 
 SERIES_SCHEMA = StructType([
@@ -121,17 +122,20 @@ class RefreshReport:
     written: dict[str, bool]
 
 
-def refresh_daily_series(spark: SparkSession, root: str, out_root: str,
-                         start: str = DEFAULT_START, end: str = DEFAULT_END, a: str = "CHN",
-                         b: str = "USA", t: str = "ENV") -> RefreshReport:
+def refresh_daily_series(spark: SparkSession, source: str | TableSource | ArchiveSource,
+                         out_root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                         a: str = "CHN", b: str = "USA", t: str = "ENV") -> RefreshReport:
     """Build the four series for [start, end] and write each as headered CSV.
 
-    Each series goes to ``out_root/<series>``, replacing earlier output. Each
-    feed is scanned once: its loaded row count is observed during that scan,
-    and the two article series are written from one cached per-day
-    aggregate (one small row per day). A feed with no in-range rows writes
-    nothing, so the old output of its series stays.
+    ``source`` is a tables root or a feed source (landed tables or raw
+    archives). Each series goes to ``out_root/<series>``, replacing earlier
+    output. Each feed is scanned once: its loaded row count is observed
+    during that scan, and the two article series are written from one cached
+    per-day aggregate (one small row per day). A feed with no in-range rows
+    writes nothing, so the old output of its series stays.
     """
+    if isinstance(source, str):
+        source = TableSource(spark, source)
     out_root = out_root.rstrip("/")
     loaded: dict[str, int] = {}
     written: dict[str, bool] = {}
@@ -147,11 +151,11 @@ def refresh_daily_series(spark: SparkSession, root: str, out_root: str,
         }
 
     feeds = [
-        ("events", load_events(spark, root, start, end), ["bilateral"],
+        ("events", source.read(EVENTS, start, end), ["bilateral"],
          lambda rows: {"bilateral": bilateral_series(rows, a, b)}),
-        ("mentions", load_mentions(spark, root, start, end), ["confidence"],
+        ("mentions", source.read(MENTIONS, start, end), ["confidence"],
          lambda rows: {"confidence": confidence_series(rows)}),
-        ("gkg", load_articles(spark, root, start, end), ["theme_tone", "volume"],
+        ("gkg", source.read(ARTICLES, start, end), ["theme_tone", "volume"],
          article_series),
     ]
     for feed, rows, names, build in feeds:

@@ -57,3 +57,28 @@ def test_refresh_writes_each_series_and_keeps_old_output_of_empty_feeds(spark, s
     again = refresh_daily_series(spark, root, out, "2030-01-01", "2030-01-31")
     assert not any(again.written.values()) and set(again.loaded_rows.values()) == {0}
     assert read_csv(spark, f"{out}/volume").count() == volume.count()
+
+
+def test_refresh_from_raw_archives_matches_tables(spark, scratch_dir):
+    """The same refresh over archives written from the tables gives the same series."""
+    from pyspark.sql import functions as F
+
+    from newsindex.sources.feeds import ArchiveSource
+    from newsindex.sources.layouts import ARTICLES, EVENTS, MENTIONS
+    from tests.archive_fixture import write_archive
+
+    root = data_dir("sf0.001")
+    tables = os.path.join(scratch_dir, "tables")
+    base = os.path.join(scratch_dir, "archive")
+    for layout in (EVENTS, MENTIONS, ARTICLES):
+        table = spark.read.parquet(f"{root}/{layout.table}.parquet").where(
+            ~F.col("source_file").contains("/_"))
+        table.write.parquet(os.path.join(tables, f"{layout.table}.parquet"))
+        write_archive(table.toPandas(), base, layout)
+    from_tables = refresh_daily_series(spark, tables, os.path.join(scratch_dir, "a"))
+    from_archive = refresh_daily_series(spark, ArchiveSource(spark, base),
+                                        os.path.join(scratch_dir, "b"))
+    assert from_tables.loaded_rows == from_archive.loaded_rows
+    for name in ("bilateral", "confidence", "theme_tone", "volume"):
+        assert_same_rows(read_csv(spark, os.path.join(scratch_dir, "b", name)).toPandas(),
+                         read_csv(spark, os.path.join(scratch_dir, "a", name)).toPandas())
