@@ -26,7 +26,7 @@ from newsindex.functions.columns import (
 from newsindex.operators.ranking import top_k
 from newsindex.operators.selections import country_pair, pair_condition
 from newsindex.operators.series import goldstein_series
-from newsindex.plans.sqltext import in_range_sql, mean_sql, number_sql, valid_day_sql
+from newsindex.plans.sqltext import in_range_sql, mean_sql, number_sql, valid_day_sql, whole_sql
 from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS
 from newsindex.sources.tables import folder_date, read_feed, read_feed_all
 
@@ -275,7 +275,7 @@ def goldstein_mention_weighted(spark: SparkSession, root: str, start: str = DEFA
 GOLDSTEIN_MENTION_WEIGHTED_SQL = f"""
 WITH w AS (
   SELECT event_day AS day, {number_sql('goldstein')} AS score,
-         TRY_CAST(trim(num_mentions) AS BIGINT) AS weight
+         {whole_sql('num_mentions')} AS weight
   FROM news_events
   WHERE {EVENTS_IN_RANGE}
     AND ((actor1_country = 'CHN' AND actor2_country = 'USA')
@@ -306,7 +306,7 @@ def event_mention_counts(spark: SparkSession, root: str, start: str = DEFAULT_ST
 
 EVENT_MENTION_COUNTS_SQL = f"""
 WITH e AS (
-  SELECT event_id, TRY_CAST(trim(first(num_mentions)) AS BIGINT) AS stated_mentions
+  SELECT event_id, {whole_sql('first(num_mentions)')} AS stated_mentions
   FROM news_events WHERE {EVENTS_IN_RANGE} GROUP BY event_id
 ), m AS (
   SELECT event_id, count(*) AS found_mentions FROM event_mentions GROUP BY event_id

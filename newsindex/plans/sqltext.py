@@ -33,3 +33,9 @@ def valid_day_sql(expr: str) -> str:
     """SQL: eight digits forming a valid date."""
     return (f"(coalesce(regexp_full_match({expr}, '[0-9]{{8}}'), false) "
             f"AND try_strptime({expr}, '%Y%m%d') IS NOT NULL)")
+
+
+def whole_sql(expr: str) -> str:
+    """SQL: text read as a whole number (BIGINT) after trimming, null otherwise."""
+    return (f"(CASE WHEN regexp_full_match(trim({expr}), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({expr}) AS BIGINT) END)")
