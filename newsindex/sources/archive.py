@@ -80,14 +80,30 @@ def empty_feed(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     return spark.createDataFrame([], table_schema(layout))
 
 
-def relative_source_file(root: str) -> Column:
+def relative_source_file(root: str, qualified_root: str | None = None) -> Column:
     """Path of the file a row came from, relative to the archive root's parent folder.
 
-    For root ``.../events`` this is ``events/YYYY/MM/DD/[sub/]name``.
+    For root ``.../events`` this is ``events/YYYY/MM/DD/[sub/]name``. With the
+    root's qualified URI the path is cut from the file's URI by position;
+    otherwise (or for a URI that does not start with it) a pattern finds it.
     """
-    base = re.escape(root.rstrip("/").rsplit("/", 1)[-1])
-    return F.regexp_extract(F.col("_metadata.file_path"),
-                            rf".*/({base}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/.+)$", 1)
+    base = root.rstrip("/").rsplit("/", 1)[-1]
+    path = F.col("_metadata.file_path")
+    pattern = F.regexp_extract(
+        path, rf".*/({re.escape(base)}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/.+)$", 1)
+    if not qualified_root:
+        return pattern
+    parent = qualified_root.rstrip("/")[: -len(base)]
+    return F.when(path.startswith(parent + base + "/"),
+                  F.substring(path, len(parent) + 1, 1 << 30)).otherwise(pattern)
+
+
+def qualify(spark: SparkSession, uri: str) -> str:
+    """The fully qualified form of a URI, as Spark reports file paths."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(path).toString())
 
 
 def bind_fields(lines: DataFrame, layout: FeedLayout, source_file: Column) -> DataFrame:
@@ -133,7 +149,7 @@ def read_archive(spark: SparkSession, root: str, layout: FeedLayout,
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_feed(spark, layout)
         raise
-    rows = bind_fields(lines, layout, relative_source_file(root))
+    rows = bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
     return rows.where(in_range("source_file", layout.suffix, start, end))
 
 

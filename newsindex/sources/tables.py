@@ -71,12 +71,18 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def select_in_range(df: DataFrame, layout: FeedLayout, start: str | dt.date = DEFAULT_START,
                     end: str | dt.date = DEFAULT_END) -> DataFrame:
-    """Rows of a feed DataFrame that a read of [start, end] picks up."""
-    cond = in_range("source_file", layout.suffix, start, end)
+    """Rows of a feed DataFrame that a read of [start, end] picks up.
+
+    On a landed table (one with ``file_date``, the folder date of each row's
+    ``source_file``, as ``land`` writes it) the range is a partition filter
+    plus the suffix test: whole folders are skipped and no row's path is
+    parsed. Otherwise every row's path is checked.
+    """
     if "file_date" in df.columns:
-        # Partition filter first: lets a file_date-partitioned table skip folders.
-        cond = F.col("file_date").between(F.lit(as_date(start)), F.lit(as_date(end))) & cond
-    return df.where(cond)
+        lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
+        return df.where(F.col("file_date").between(lo, hi)
+                        & F.col("source_file").endswith(layout.suffix))
+    return df.where(in_range("source_file", layout.suffix, start, end))
 
 
 def read_feed(spark: SparkSession, root: str, layout: FeedLayout,

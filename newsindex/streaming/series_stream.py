@@ -28,7 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from newsindex.functions.columns import day_key, primary_tone, to_number
 from newsindex.operators.selections import pair_condition
-from newsindex.sources.archive import bind_fields, relative_source_file
+from newsindex.sources.archive import bind_fields, qualify, relative_source_file
 from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS, FeedLayout
 from newsindex.sources.sinks import upsert_partitions
 from newsindex.sources.tables import in_range
@@ -51,7 +51,7 @@ def feed_stream(spark: SparkSession, root: str, layout: FeedLayout,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(root.rstrip("/"))
-    rows = bind_fields(lines, layout, relative_source_file(root))
+    rows = bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
     return rows.where(in_range("source_file", layout.suffix, start, end)) if ranged else rows
 
 

@@ -177,3 +177,24 @@ def test_landed_table_reads_back_with_partition_pruning(spark, scratch_dir):
     assert got.count() == want.count() > 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_date" in plan
+
+
+def test_jobs_over_landed_tables_equal_jobs_over_given_tables(spark, scratch_dir):
+    """Landed tables take the partition-filter path; results must not change."""
+    from newsindex.plans import articles, events, mentions
+    from newsindex.plans.landing import land_feed
+    from newsindex.sources.feeds import TableSource
+    from tests.helpers import assert_same_rows
+
+    root = data_dir("sf0.01")
+    source = TableSource(spark, root)
+    landed = os.path.join(scratch_dir, "landed")
+    for layout in (EVENTS, MENTIONS, ARTICLES):
+        land_feed(source, layout, os.path.join(landed, f"{layout.table}.parquet"),
+                  "2019-06-01", "2024-07-31")
+    for job, kwargs in ((events.bilateral_index, {}),
+                        (mentions.confidence_index, {"start": "2020-01-01", "end": "2022-12-31"}),
+                        (articles.theme_index, {}), (articles.volume_index, {"end": "2021-06-30"}),
+                        (events.dedup_events, {})):
+        assert_same_rows(job(spark, landed, **kwargs).toPandas(),
+                         job(spark, root, **kwargs).toPandas())
