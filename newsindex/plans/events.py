@@ -8,7 +8,7 @@ grouping key, with partial aggregation before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsindex.functions.columns import (
@@ -489,3 +489,96 @@ FROM e JOIN g
  AND e.event_code IS NOT DISTINCT FROM g.event_code
  AND e.action_geo_feature IS NOT DISTINCT FROM g.action_geo_feature
 """
+
+
+def bilateral_tone_daily(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                         end: str = DEFAULT_END, a: str = "CHN", b: str = "USA") -> DataFrame:
+    """Daily pooled event count and mean event tone between two countries."""
+    events = country_pair(load_events(spark, root, start, end), a, b, both_ways=True)
+    return events.groupBy(F.col("event_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), mean_of_text("avg_tone").alias("average_tone"))
+
+
+BILATERAL_TONE_DAILY_SQL = f"""
+SELECT event_day AS day, count(*) AS events, {mean_sql('avg_tone')} AS average_tone
+FROM news_events
+WHERE {EVENTS_IN_RANGE}
+  AND ((actor1_country = 'CHN' AND actor2_country = 'USA')
+    OR (actor1_country = 'USA' AND actor2_country = 'CHN'))
+GROUP BY event_day
+"""
+
+
+def bilateral_quad_mix_daily(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                             end: str = DEFAULT_END, a: str = "CHN",
+                             b: str = "USA") -> DataFrame:
+    """Per day, the pooled events between two countries in each quad class and its share.
+
+    Quad classes are verbal and material cooperation (``1``, ``2``) and
+    verbal and material conflict (``3``, ``4``); ``share`` is the class's
+    part of the day's pooled events. The day total is a window over the
+    aggregated rows, which hold at most one row per class and day.
+    """
+    events = country_pair(load_events(spark, root, start, end), a, b, both_ways=True)
+    per_class = events.groupBy(F.col("event_day").alias("day"), "quad_class").agg(
+        F.count(F.lit(1)).alias("events"))
+    day_total = F.sum("events").over(Window.partitionBy("day"))
+    return per_class.select("day", "quad_class", "events",
+                            (F.col("events") / day_total).alias("share"))
+
+
+BILATERAL_QUAD_MIX_DAILY_SQL = f"""
+WITH kept AS (
+  SELECT event_day AS day, quad_class FROM news_events
+  WHERE {EVENTS_IN_RANGE}
+    AND ((actor1_country = 'CHN' AND actor2_country = 'USA')
+      OR (actor1_country = 'USA' AND actor2_country = 'CHN'))
+)
+SELECT day, quad_class, count(*) AS events,
+       count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM kept GROUP BY day, quad_class
+"""
+
+
+def confidence_weighted_goldstein(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                                  end: str = DEFAULT_END, a: str = "CHN",
+                                  b: str = "USA") -> DataFrame:
+    """Daily pooled bilateral Goldstein score weighted by each event's confidence mass.
+
+    An event's confidence mass is the sum over all its mention rows of the
+    numeric confidence divided by 100, so an event reported often and
+    confidently weighs more. Events without a numeric confidence or score
+    are left out. Mentions are first restricted to the pair's events (a
+    semi join that adaptive execution broadcasts when the pair is small) and
+    reduced to one row per event before the join.
+    """
+    events = country_pair(load_events(spark, root, start, end), a, b, both_ways=True).select(
+        "event_id", F.col("event_day").alias("day"), to_number("goldstein").alias("score"))
+    ids = events.select("event_id").distinct()
+    mass = read_feed_all(spark, root, MENTIONS).join(ids, "event_id", "left_semi") \
+        .groupBy("event_id").agg((F.sum(to_number("confidence")) / 100).alias("weight"))
+    weighted = events.join(mass, "event_id").where(
+        F.col("score").isNotNull() & F.col("weight").isNotNull() & (F.col("weight") > 0))
+    return weighted.groupBy("day").agg(
+        F.try_divide(F.sum(F.col("score") * F.col("weight")).cast("double"),
+                     F.sum("weight").cast("double")).alias("weighted_goldstein"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum("weight").cast("double").alias("confidence_mass"))
+
+
+CONFIDENCE_WEIGHTED_GOLDSTEIN_SQL = f"""
+WITH e AS (
+  SELECT event_id, event_day AS day, {number_sql('goldstein')} AS score FROM news_events
+  WHERE {EVENTS_IN_RANGE}
+    AND ((actor1_country = 'CHN' AND actor2_country = 'USA')
+      OR (actor1_country = 'USA' AND actor2_country = 'CHN'))
+), m AS (
+  SELECT event_id, sum({number_sql('confidence')}) / 100 AS weight FROM event_mentions
+  WHERE event_id IN (SELECT event_id FROM e) GROUP BY event_id
+)
+SELECT day, CAST(sum(score * weight) AS DOUBLE) / CAST(sum(weight) AS DOUBLE) AS weighted_goldstein,
+       count(*) AS events, CAST(sum(weight) AS DOUBLE) AS confidence_mass
+FROM e JOIN m USING (event_id)
+WHERE score IS NOT NULL AND weight IS NOT NULL AND weight > 0
+GROUP BY day
+"""

@@ -313,3 +313,19 @@ SELECT event_id, count(*) AS linked_articles,
        CAST(sum(tone_value) AS DOUBLE) / nullif(count(tone_value), 0) AS average_article_tone
 FROM linked GROUP BY event_id
 """
+
+
+def confidence_by_mention_type_daily(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                                     end: str = DEFAULT_END) -> DataFrame:
+    """The confidence series split by mention type (web, broadcast, print and so on)."""
+    mentions = load_mentions(spark, root, start, end)
+    return mentions.groupBy(day_key("mention_time").alias("day"), "mention_type").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        exact_mean(to_number("confidence")).alias("average_confidence"))
+
+
+CONFIDENCE_BY_MENTION_TYPE_DAILY_SQL = f"""
+SELECT substr(mention_time, 1, 8) AS day, mention_type, count(*) AS mentions,
+       {mean_sql('confidence')} AS average_confidence
+FROM event_mentions WHERE {MENTIONS_IN_RANGE} GROUP BY ALL
+"""
