@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement returns the same rows as it.
+"""Every job with a SQL statement beside its code returns the same rows as the statement.
 
 The statements run in DuckDB over the same tables; rows compare as
 multisets, floating-point values within a relative 1e-9.
