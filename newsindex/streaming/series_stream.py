@@ -8,11 +8,10 @@ and a late file in an old day folder is picked up like any other.
 Per day, the stream keeps exact partial aggregates (decimal sums and counts)
 in Spark's checkpointed state store. There is no watermark, so no row is
 ever dropped for lateness; the state holds one small row per day key. Each
-micro-batch emits the days whose aggregates changed, and ``foreachBatch``
-rewrites exactly those days of the output table with dynamic partition
-overwrite. Replaying a micro-batch after a failure rewrites the same days
-with the same values, so the output is exactly the batch series whatever
-the order or batching of arrival.
+micro-batch hands ``foreachBatch`` the series (all days, or only the days it
+changed) and the output table is rewritten from it. Replaying a micro-batch
+after a failure writes the same values again, so the output is exactly the
+batch series whatever the order or batching of arrival.
 """
 
 from __future__ import annotations
@@ -129,22 +128,32 @@ def volume_stream() -> StreamedSeries:
 def start_series_stream(spark: SparkSession, series: StreamedSeries, archive_root: str,
                         out_uri: str, checkpoint_uri: str, start: str = DEFAULT_START,
                         end: str = DEFAULT_END, available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        changed_days_only: bool = False) -> StreamingQuery:
     """Start keeping ``series`` over the archive at ``archive_root`` in the table ``out_uri``.
 
     Progress and state live in ``checkpoint_uri`` (shared storage): a
     restarted query resumes after the last committed micro-batch. With
     ``available_now`` the query processes every file present and stops,
     which suits scheduled refreshes; otherwise it runs continuously.
+
+    By default every trigger rewrites the whole series, one small file: the
+    state holds one row per day key, so this costs the same whatever the
+    data volume. With ``changed_days_only`` a trigger rewrites just the days
+    it changed, in a table partitioned by day.
     """
     rows = feed_stream(spark, archive_root, series.layout, start, end, max_files_per_trigger)
 
+    def write_all_days(result: DataFrame, batch_id: int) -> None:
+        series.finish(result).coalesce(1).write.mode("overwrite").parquet(out_uri)
+
     def write_changed_days(changed: DataFrame, batch_id: int) -> None:
         upsert_partitions(series.finish(changed), out_uri, "day")
 
-    writer = (series.partials(rows).writeStream.outputMode("update")
+    writer = (series.partials(rows).writeStream
+              .outputMode("update" if changed_days_only else "complete")
               .option("checkpointLocation", checkpoint_uri)
-              .foreachBatch(write_changed_days))
+              .foreachBatch(write_changed_days if changed_days_only else write_all_days))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

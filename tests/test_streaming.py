@@ -71,6 +71,21 @@ def test_bilateral_stream_equals_batch(spark, scratch_dir):
     assert_same_rows(read_series_output(spark, series, out).toPandas(), want.toPandas())
 
 
+def test_changed_days_mode_equals_batch(spark, scratch_dir):
+    rows = _published(spark, EVENTS)
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    archive = os.path.join(scratch_dir, EVENTS.feed)
+    series = bilateral_stream()
+
+    def run():
+        start_series_stream(spark, series, archive, out, cp,
+                            changed_days_only=True).awaitTermination()
+
+    _deliver_twice(rows, scratch_dir, EVENTS, run)
+    want = _batch_over(spark, rows, EVENTS, scratch_dir, bilateral_index)
+    assert_same_rows(read_series_output(spark, series, out).toPandas(), want.toPandas())
+
+
 def test_article_streams_equal_batch(spark, scratch_dir):
     rows = _published(spark, ARTICLES)
     archive = os.path.join(scratch_dir, ARTICLES.feed)
