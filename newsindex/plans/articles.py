@@ -157,6 +157,20 @@ def article_document_dedup(spark: SparkSession, root: str, start: str = DEFAULT_
         F.min("record_id").alias("record_id"), F.count(F.lit(1)).alias("records"))
 
 
+ARTICLE_DOCUMENT_DEDUP_SQL = f"""
+WITH k AS (
+  SELECT record_id, regexp_replace(document_id, '[?#].*$', '') AS base
+  FROM article_records WHERE {ARTICLES_IN_RANGE}
+), h AS (
+  SELECT record_id, base, regexp_extract(base, '^([^:/?#]+://[^/]*)', 1) AS scheme_host FROM k
+)
+SELECT regexp_replace(lower(scheme_host) || substr(base, length(scheme_host) + 1), '/$', '')
+         AS document_key,
+       min(record_id) AS record_id, count(*) AS records
+FROM h GROUP BY 1
+"""
+
+
 def theme_tokens(themes: str | Column = "themes") -> Column:
     """Non-empty ``;`` tokens of a theme list, exact text, repeats kept."""
     return tokens(themes, ";")
