@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from newsindex.functions.columns import day_key, exact_mean, primary_tone, to_number
-from newsindex.operators.selections import on_day
+from newsindex.operators.selections import on_day, pair_condition
 from newsindex.operators.series import confidence_series, day_bounds, distinct_days
 from newsindex.operators.timeseries import dated, trailing_stats
 from newsindex.plans.articles import load_articles, volume_index
@@ -122,6 +122,26 @@ class RefreshReport:
     written: dict[str, bool]
 
 
+def event_day_stats(events: DataFrame, a: str = "CHN", b: str = "USA") -> DataFrame:
+    """Per event day, in one aggregation: all rows, and the pooled pair's score sums.
+
+    ``pair_rows`` counts the rows between ``a`` and ``b``; the bilateral
+    series is made of the days where it is positive.
+    """
+    pair = pair_condition(a, b, both_ways=True)
+    score = F.when(pair, to_number("goldstein"))
+    return events.groupBy(F.col("event_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(pair).alias("pair_rows"),
+        F.sum(score).alias("total"), F.count(score).alias("n"))
+
+
+def mention_day_stats(mentions: DataFrame) -> DataFrame:
+    """Per mention day: all rows and the confidence sums."""
+    conf = to_number("confidence")
+    return mentions.groupBy(day_key("mention_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(conf).alias("total"), F.count(conf).alias("n"))
+
+
 def refresh_daily_series(spark: SparkSession, source: str | TableSource | ArchiveSource,
                          out_root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
                          a: str = "CHN", b: str = "USA", t: str = "ENV") -> RefreshReport:
@@ -129,48 +149,38 @@ def refresh_daily_series(spark: SparkSession, source: str | TableSource | Archiv
 
     ``source`` is a tables root or a feed source (landed tables or raw
     archives). Each series goes to ``out_root/<series>``, replacing earlier
-    output. Each feed is scanned once: its loaded row count is observed
-    during that scan, and the two article series are written from one cached
-    per-day aggregate (one small row per day). A feed with no in-range rows
-    writes nothing, so the old output of its series stays.
+    output. Each feed is scanned once, into a per-day aggregate (one small
+    row per day key, cached) that holds both the feed's loaded row count and
+    the sums its series need; the count is therefore exact even when tasks
+    are retried. A feed with no in-range rows writes nothing, so the old
+    output of its series stays.
     """
     if isinstance(source, str):
         source = TableSource(spark, source)
     out_root = out_root.rstrip("/")
-    loaded: dict[str, int] = {}
-    written: dict[str, bool] = {}
-    cached: list[DataFrame] = []
-
-    def article_series(rows: DataFrame) -> dict[str, DataFrame]:
-        stats = article_day_stats(rows, t).cache()
-        cached.append(stats)
-        return {
-            "theme_tone": stats.where(F.col("themed_rows") > 0).select(
-                "day", "average_tone", F.col("theme_report_count").alias("report_count")),
-            "volume": stats.select("day", "report_count"),
-        }
-
+    mean = F.try_divide(F.col("total").cast("double"), F.col("n"))
     feeds = [
-        ("events", source.read(EVENTS, start, end), ["bilateral"],
-         lambda rows: {"bilateral": bilateral_series(rows, a, b)}),
-        ("mentions", source.read(MENTIONS, start, end), ["confidence"],
-         lambda rows: {"confidence": confidence_series(rows)}),
-        ("gkg", source.read(ARTICLES, start, end), ["theme_tone", "volume"],
-         article_series),
+        ("events", event_day_stats(source.read(EVENTS, start, end), a, b), {
+            "bilateral": lambda st: st.where(F.col("pair_rows") > 0).select(
+                "day", mean.alias("average_goldstein"))}),
+        ("mentions", mention_day_stats(source.read(MENTIONS, start, end)), {
+            "confidence": lambda st: st.select("day", mean.alias("average_confidence"))}),
+        ("gkg", article_day_stats(source.read(ARTICLES, start, end), t)
+         .withColumnRenamed("report_count", "rows"), {
+            "theme_tone": lambda st: st.where(F.col("themed_rows") > 0).select(
+                "day", "average_tone", F.col("theme_report_count").alias("report_count")),
+            "volume": lambda st: st.select("day", F.col("rows").alias("report_count"))}),
     ]
-    for feed, rows, names, build in feeds:
-        if rows.isEmpty():
-            loaded[feed] = 0
-            written.update({name: False for name in names})
-            continue
-        obs = Observation(f"loaded_{feed}")
-        outputs = build(rows.observe(obs, F.count(F.lit(1)).alias("rows")))
-        for name in names:
-            write_csv(outputs[name], f"{out_root}/{name}")
-            written[name] = True
-        loaded[feed] = int(obs.get["rows"])
-    for df in cached:
-        df.unpersist()
+    loaded: dict[str, int] = {}
+    written: dict[str, bool] = {}
+    for feed, stats, outputs in feeds:
+        stats = stats.cache()
+        loaded[feed] = int(stats.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+        for name, build in outputs.items():
+            if loaded[feed] > 0:
+                write_csv(build(stats), f"{out_root}/{name}")
+            written[name] = loaded[feed] > 0
+        stats.unpersist()
     return RefreshReport(loaded_rows=loaded, written=written)
 
 

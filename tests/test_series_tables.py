@@ -82,3 +82,19 @@ def test_refresh_from_raw_archives_matches_tables(spark, scratch_dir):
     for name in ("bilateral", "confidence", "theme_tone", "volume"):
         assert_same_rows(read_csv(spark, os.path.join(scratch_dir, "b", name)).toPandas(),
                          read_csv(spark, os.path.join(scratch_dir, "a", name)).toPandas())
+
+
+def test_refreshed_series_equal_the_jobs(spark, scratch_dir):
+    from newsindex.plans.articles import theme_index, volume_index
+    from newsindex.plans.mentions import confidence_index
+
+    root = data_dir("sf0.01")
+    out = os.path.join(scratch_dir, "series")
+    refresh_daily_series(spark, root, out)
+    typed = {"average_goldstein": "double", "average_confidence": "double",
+             "average_tone": "double", "report_count": "bigint"}
+    for name, job in (("bilateral", bilateral_index), ("confidence", confidence_index),
+                      ("theme_tone", theme_index), ("volume", volume_index)):
+        back = read_csv(spark, f"{out}/{name}")
+        back = back.select(*[F.col(c).cast(typed.get(c, "string")).alias(c) for c in back.columns])
+        assert_same_rows(back.toPandas(), job(spark, root).toPandas())
