@@ -263,22 +263,26 @@ def rising_themes(spark: SparkSession, root: str, start: str = DEFAULT_START,
                   end: str = DEFAULT_END) -> DataFrame:
     """Week-over-week change in records per theme (weeks start on Monday).
 
-    The previous week's count comes from a join of the weekly table with
-    itself shifted by seven days, a shuffle join on (theme, week).
+    Each record's theme counts for its own week and, as the previous week,
+    for the week after; one aggregation per theme and week gives both
+    counts, with no self-join and no second scan.
     """
     articles = load_articles(spark, root, start, end)
     day = day_key("record_id")
     dated = articles.where(valid_day(day)).select(
         F.date_trunc("week", day_to_date(day)).cast("date").alias("week"),
         F.explode(F.array_distinct(theme_tokens())).alias("theme"))
-    weekly = dated.groupBy("theme", "week").agg(F.count(F.lit(1)).alias("records"))
-    previous = weekly.select(
-        "theme", F.date_add("week", 7).alias("week"), F.col("records").alias("previous_records"))
-    joined = weekly.join(previous, ["theme", "week"], "left")
-    prev = F.coalesce(F.col("previous_records"), F.lit(0))
-    return joined.select(
-        "theme", "week", "records", prev.alias("previous_records"),
-        F.when(prev > 0, F.col("records") / prev).alias("growth"))
+    both = dated.select("theme", F.inline(F.array(
+        F.struct(F.col("week").alias("week"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct(F.date_add("week", 7).alias("week"), F.lit(0).alias("now"),
+                 F.lit(1).alias("before")))))
+    weekly = both.groupBy("theme", "week").agg(
+        F.sum("now").cast("bigint").alias("records"),
+        F.sum("before").cast("bigint").alias("previous_records"))
+    return weekly.where(F.col("records") > 0).select(
+        "theme", "week", "records", "previous_records",
+        F.when(F.col("previous_records") > 0,
+               F.col("records") / F.col("previous_records")).alias("growth"))
 
 
 RISING_THEMES_SQL = f"""

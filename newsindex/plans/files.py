@@ -97,24 +97,33 @@ FROM d WHERE delay_hours > 24 GROUP BY ALL
 def manifest_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: listed paths, listed paths with no rows, and rows of unlisted paths.
 
-    Each feed table is first reduced to one row per ``source_file`` (with its
-    row count) so the reconciliation joins paths, never rows.
+    The listing is read once; each feed table is reduced to one row per
+    ``source_file`` with its row count. Listed paths and present paths are
+    stacked and combined per (feed, path) in one aggregation, so the
+    reconciliation moves paths, never rows. Every feed gets its row, even
+    with neither files nor rows.
     """
-    files = read_feed_files(spark, root)
-    parts = []
-    for name, layout in FEEDS.items():
-        listed = files.where(F.col("feed") == F.lit(name)).select("file_path").distinct()
-        present = read_feed_all(spark, root, layout).groupBy(
-            F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
-        joined = listed.withColumn("listed", F.lit(True)).join(present, "file_path", "full")
-        parts.append(joined.agg(
-            F.lit(name).alias("feed"),
-            F.count_if(F.col("listed")).alias("listed_files"),
-            F.count_if(F.col("listed") & F.col("rows").isNull()).alias("files_without_rows"),
-            F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("rows"))),
-                       F.lit(0)).alias("rows_without_file"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    listed = read_feed_files(spark, root).select(
+        "feed", F.col("file_path").alias("path"), F.lit(True).alias("listed"),
+        F.lit(None).cast("bigint").alias("rows"))
+    present = [read_feed_all(spark, root, layout).groupBy(F.col("source_file").alias("path"))
+               .agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("feed"), "path", F.lit(None).cast("boolean").alias("listed"),
+                       "rows")
+               for name, layout in FEEDS.items()]
+    seeds = spark.range(len(FEEDS)).select(
+        F.element_at(F.array(*[F.lit(n) for n in FEEDS]), F.col("id").cast("int") + 1).alias("feed"),
+        F.lit(None).cast("string").alias("path"), F.lit(None).cast("boolean").alias("listed"),
+        F.lit(None).cast("bigint").alias("rows"))
+    stacked = reduce(DataFrame.unionByName, [listed.where(F.col("feed").isin(*FEEDS)), *present,
+                                             seeds])
+    per_path = stacked.groupBy("feed", "path").agg(
+        F.max("listed").alias("listed"), F.sum("rows").alias("rows"))
+    return per_path.groupBy("feed").agg(
+        F.count_if(F.col("listed")).alias("listed_files"),
+        F.count_if(F.col("listed") & F.col("rows").isNull()).alias("files_without_rows"),
+        F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("rows"))),
+                   F.lit(0)).cast("bigint").alias("rows_without_file"))
 
 
 def _manifest_sql(feed: str, table: str) -> str:

@@ -22,13 +22,14 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from newsindex.functions.columns import day_key, exact_mean, primary_tone, to_number
 from newsindex.operators.selections import on_day, pair_condition
 from newsindex.operators.series import confidence_series, day_bounds, distinct_days
-from newsindex.operators.timeseries import dated, trailing_stats
+from newsindex.operators.timeseries import dated, gather_trailing
 from newsindex.plans.articles import load_articles, volume_index
 from newsindex.plans.events import bilateral_index, bilateral_series, load_events
 from newsindex.plans.mentions import load_mentions
 from newsindex.sources.feeds import ArchiveSource, TableSource
 from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS
 from newsindex.sources.sinks import upsert_partitions, write_csv
+from newsindex.sources.tables import range_condition, read_table
 
 SERIES_SCHEMA = StructType([
     StructField("day", StringType()),
@@ -198,10 +199,32 @@ def merge_series(stored: DataFrame, recomputed: DataFrame, value: str) -> DataFr
 def series_upsert(spark: SparkSession, root: str, start: str = DEFAULT_START,
                   end: str = DEFAULT_END, s2: str = "2024-01-01", e2: str = "2024-06-30",
                   a: str = "CHN", b: str = "USA") -> DataFrame:
-    """The bilateral series over [start, end] with the days recomputed over [s2, e2] replaced."""
-    stored = bilateral_index(spark, root, start, end, a, b)
-    recomputed = bilateral_index(spark, root, s2, e2, a, b)
-    return merge_series(stored, recomputed, "average_goldstein")
+    """The bilateral series over [start, end] with the days recomputed over [s2, e2] replaced.
+
+    Both series come from one scan: each kept row is tagged with the ranges
+    its folder falls in, and one aggregation per day sums the stored and the
+    recomputed scores side by side; a day takes the recomputed mean when the
+    recomputation has the day.
+    """
+    rows = read_table(spark, root, EVENTS.table)
+    stored = range_condition(rows, EVENTS, start, end)
+    fresh = range_condition(rows, EVENTS, s2, e2)
+    kept = rows.where(pair_condition(a, b, both_ways=True) & (stored | fresh)).select(
+        F.col("event_day").alias("day"), stored.alias("stored"), fresh.alias("fresh"),
+        to_number("goldstein").alias("score"))
+
+    def part(flag: str) -> list:
+        score = F.when(F.col(flag), F.col("score"))
+        return [F.count_if(F.col(flag)).alias(f"{flag}_rows"), F.sum(score).alias(f"{flag}_total"),
+                F.count(score).alias(f"{flag}_n")]
+
+    days = kept.groupBy("day").agg(*part("stored"), *part("fresh"))
+
+    def mean(flag: str):
+        return F.try_divide(F.col(f"{flag}_total").cast("double"), F.col(f"{flag}_n"))
+
+    return days.select("day", F.when(F.col("fresh_rows") > 0, mean("fresh"))
+                       .otherwise(mean("stored")).alias("average_goldstein"))
 
 
 def save_series_table(series: DataFrame, uri: str) -> None:
@@ -242,13 +265,12 @@ def series_distinct_days(spark: SparkSession, root: str) -> DataFrame:
 def goldstein_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day trailing mean of the bilateral score over valid series days."""
     series = dated(bilateral_index(spark, root))
-    window = trailing_stats(
-        series, "average_goldstein", 0, 6,
-        F.sum("value").alias("window_sum"), F.count("value").alias("window_days"))
-    joined = series.join(window, series["date"] == window["target"], "left")
-    days = F.coalesce(F.col("window_days"), F.lit(0))
-    return joined.select(
-        "day", "average_goldstein",
+    window = gather_trailing(
+        series, ["day", "average_goldstein"], F.col("average_goldstein"), 0, 6,
+        F.sum("payload").alias("window_sum"), F.count("payload").alias("window_days"))
+    days = F.col("window_days")
+    return window.select(
+        "own.day", "own.average_goldstein",
         F.when(days > 0, F.col("window_sum") / days).alias("rolling_7day"),
         days.cast("int").alias("days_in_window"))
 
@@ -256,22 +278,24 @@ def goldstein_rolling_mean(spark: SparkSession, root: str) -> DataFrame:
 def volume_anomaly_days(spark: SparkSession, root: str, z_min: float = 3.0,
                         baseline_days: int = 28) -> DataFrame:
     """Days whose report volume departs by ``z_min`` or more standard deviations
-    from the preceding ``baseline_days`` days (absent days count as zero)."""
+    from the preceding ``baseline_days`` days (absent days count as zero).
+
+    Sums and sums of squares of the baseline are exact integers; the
+    standard deviation is the sample one over all ``baseline_days`` days.
+    """
     series = dated(volume_index(spark, root))
     n = baseline_days
-    window = trailing_stats(
-        series, "report_count", 1, n,
-        F.sum(F.col("value").cast("decimal(38,0)")).alias("s"),
-        F.sum((F.col("value") * F.col("value")).cast("decimal(38,0)")).alias("q"))
-    joined = series.join(window, series["date"] == window["target"], "left")
+    count = F.col("payload").cast("decimal(38,0)")
+    window = gather_trailing(
+        series, ["day", "report_count"], F.col("report_count"), 1, n,
+        F.sum(count).alias("s"), F.sum(count * count).alias("q"))
     s = F.coalesce(F.col("s"), F.lit(0).cast("decimal(38,0)"))
     q = F.coalesce(F.col("q"), F.lit(0).cast("decimal(38,0)"))
     mean = s.cast("double") / F.lit(n)
-    var = (F.lit(n) * q - s * s).cast("double") / F.lit(n * (n - 1))
-    sd = F.sqrt(var)
-    scored = joined.select(
-        "day", "report_count", mean.alias("baseline_mean"), sd.alias("baseline_sd"),
-        F.when(sd > 0, (F.col("report_count") - mean) / sd).alias("z"))
+    sd = F.sqrt((F.lit(n) * q - s * s).cast("double") / F.lit(n * (n - 1)))
+    scored = window.select(
+        "own.day", "own.report_count", mean.alias("baseline_mean"), sd.alias("baseline_sd"),
+        F.when(sd > 0, (F.col("own.report_count") - mean) / sd).alias("z"))
     return scored.where(F.col("z").isNotNull() & (F.abs("z") >= F.lit(z_min)))
 
 

@@ -69,27 +69,32 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
-def select_in_range(df: DataFrame, layout: FeedLayout, start: str | dt.date = DEFAULT_START,
-                    end: str | dt.date = DEFAULT_END) -> DataFrame:
-    """Rows of a feed DataFrame that a read of [start, end] picks up.
+def range_condition(df: DataFrame, layout: FeedLayout, start: str | dt.date = DEFAULT_START,
+                    end: str | dt.date = DEFAULT_END) -> Column:
+    """Condition for the rows of ``df`` that a read of [start, end] picks up.
 
     On a landed table (one with ``file_date``, the folder date of each row's
-    ``source_file``, as ``land`` writes it) the range is a partition filter
-    plus the suffix test: whole folders are skipped and no row's path is
-    parsed. Otherwise every row's path is checked.
+    ``source_file``, as ``land`` writes it) this is a partition filter plus
+    the suffix test: whole folders are skipped and no row's path is parsed.
+    Otherwise every row's path is checked. An empty range selects nothing.
     """
+    if as_date(start) > as_date(end):
+        return F.lit(False)
     if "file_date" in df.columns:
         lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
-        return df.where(F.col("file_date").between(lo, hi)
-                        & F.col("source_file").endswith(layout.suffix))
-    return df.where(in_range("source_file", layout.suffix, start, end))
+        return F.col("file_date").between(lo, hi) & F.col("source_file").endswith(layout.suffix)
+    return in_range("source_file", layout.suffix, start, end)
+
+
+def select_in_range(df: DataFrame, layout: FeedLayout, start: str | dt.date = DEFAULT_START,
+                    end: str | dt.date = DEFAULT_END) -> DataFrame:
+    """Rows of a feed DataFrame that a read of [start, end] picks up."""
+    return df.where(range_condition(df, layout, start, end))
 
 
 def read_feed(spark: SparkSession, root: str, layout: FeedLayout,
               start: str | dt.date = DEFAULT_START, end: str | dt.date = DEFAULT_END) -> DataFrame:
     """In-range rows of a landed feed table, all columns as stored."""
-    if as_date(start) > as_date(end):
-        return read_table(spark, root, layout.table).where(F.lit(False))
     return select_in_range(read_table(spark, root, layout.table), layout, start, end)
 
 
