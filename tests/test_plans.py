@@ -63,3 +63,30 @@ def test_no_python_evaluation(spark, module, name):
     df = getattr(module, name[:-4].lower())(spark, data_dir("sf0.001"))
     plan = plan_of(df)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("job,expected", [
+    (panel.goldstein_rolling_mean, 1),
+    (panel.volume_anomaly_days, 1),
+    (panel.series_upsert, 1),
+    (panel.daily_series_refresh, 3),
+    (articles.rising_themes, 1),
+    (files.manifest_reconcile, 4),
+    (events.bilateral_quad_mix_daily, 1),
+    (events.event_mention_counts, 2),
+], ids=lambda x: getattr(x, "__name__", str(x)))
+def test_each_input_is_read_once(spark, job, expected):
+    assert scans(plan_of(job(spark, data_dir("sf0.001")))) == expected
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark):
+    plan = plan_of(mentions.top_sources_daily(spark, data_dir("sf0.001")))
+    executed = mentions.top_sources_daily(spark, data_dir("sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "Window" in plan and "WindowGroupLimit" in executed and "Partial" in executed
+
+
+def test_daily_series_aggregate_before_the_shuffle(spark):
+    df = events.bilateral_index(spark, data_dir("sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert text.index("partial_sum") > text.index("Exchange hashpartitioning")
