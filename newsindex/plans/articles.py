@@ -430,3 +430,39 @@ def dedup_articles(spark: SparkSession, root: str, start: str = DEFAULT_START,
 DEDUP_ARTICLES_SQL = f"""
 SELECT DISTINCT ON (record_id) * FROM article_records WHERE {ARTICLES_IN_RANGE}
 """
+
+
+def theme_breakdown_daily(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                          end: str = DEFAULT_END, t: str = "ENV") -> DataFrame:
+    """The theme index split by matching theme token (for ``ENV``: ``ENV_OIL``, ``ENV_SOLAR``...).
+
+    Per record day and distinct token containing ``t``: records holding it,
+    their count of present primary tones (as in the theme index) and the
+    mean of the numeric ones.
+    """
+    kept = with_theme(load_articles(spark, root, start, end), t)
+    component = primary_tone("tone")
+    tokens_on_theme = F.array_distinct(F.filter(theme_tokens(), lambda x: x.contains(t)))
+    exploded = kept.select(day_key("record_id").alias("day"),
+                           F.explode(tokens_on_theme).alias("theme"),
+                           component.alias("component"))
+    return exploded.groupBy("day", "theme").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("component").alias("report_count"),
+        exact_mean(to_number(F.col("component"))).alias("average_tone"))
+
+
+THEME_BREAKDOWN_DAILY_SQL = f"""
+WITH numbered AS (
+  SELECT row_number() OVER () AS r, * FROM article_records
+  WHERE {ARTICLES_IN_RANGE} AND contains(themes, 'ENV')
+), t AS (
+  SELECT DISTINCT r, substr(record_id, 1, 8) AS day, unnest(string_split(themes, ';')) AS theme,
+         nullif(trim(split_part(tone, ',', 1)), '') AS component
+  FROM numbered
+)
+SELECT day, theme, count(*) AS records, count(component) AS report_count,
+       CAST(sum({number_sql('component')}) AS DOUBLE)
+         / nullif(count({number_sql('component')}), 0) AS average_tone
+FROM t WHERE contains(theme, 'ENV') GROUP BY ALL
+"""

@@ -582,3 +582,28 @@ FROM e JOIN m USING (event_id)
 WHERE score IS NOT NULL AND weight IS NOT NULL AND weight > 0
 GROUP BY day
 """
+
+
+def bilateral_weekly(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                     end: str = DEFAULT_END, a: str = "CHN", b: str = "USA") -> DataFrame:
+    """Pooled bilateral Goldstein score per week (weeks start on Monday) of valid event days.
+
+    A smoother companion of the daily score: the mean over the week's rows
+    (not a mean of daily means), with the week's event count.
+    """
+    events = country_pair(load_events(spark, root, start, end), a, b, both_ways=True) \
+        .where(valid_day("event_day"))
+    week = F.date_trunc("week", day_to_date("event_day")).cast("date")
+    return events.groupBy(week.alias("week")).agg(
+        F.count(F.lit(1)).alias("events"), mean_of_text("goldstein").alias("average_goldstein"))
+
+
+BILATERAL_WEEKLY_SQL = f"""
+SELECT CAST(date_trunc('week', strptime(event_day, '%Y%m%d')) AS DATE) AS week,
+       count(*) AS events, {mean_sql('goldstein')} AS average_goldstein
+FROM news_events
+WHERE {EVENTS_IN_RANGE} AND {valid_day_sql('event_day')}
+  AND ((actor1_country = 'CHN' AND actor2_country = 'USA')
+    OR (actor1_country = 'USA' AND actor2_country = 'CHN'))
+GROUP BY 1
+"""
