@@ -394,8 +394,8 @@ def event_geo_grid(spark: SparkSession, root: str, start: str = DEFAULT_START,
     lat, lon = to_number("action_geo_lat"), to_number("action_geo_lon")
     located = events.select(
         month_key("event_day").alias("month"),
-        F.floor(lat).cast("int").alias("lat_cell"),
-        F.floor(lon).cast("int").alias("lon_cell"),
+        F.floor(lat).try_cast("int").alias("lat_cell"),
+        F.floor(lon).try_cast("int").alias("lon_cell"),
         "goldstein",
     ).where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
     return located.groupBy("month", "lat_cell", "lon_cell").agg(

@@ -204,3 +204,19 @@ def test_web_domain(spark, url, domain):
 def test_document_key(spark, url, key):
     df = spark.createDataFrame([(url,)], "u string")
     assert df.select(document_key("u")).first()[0] == key
+
+
+def test_geo_grid_survives_absurd_coordinates(spark, scratch_dir):
+    """Numeric but impossible coordinates must not fail the job under ANSI mode."""
+    import os
+
+    from newsindex.plans.events import event_geo_grid
+
+    rows = [("20240101", "1.5", "1.5", "2.0", "events/2024/01/01/a.export.CSV"),
+            ("20240101", "99999999999", "1.5", "2.0", "events/2024/01/01/a.export.CSV"),
+            ("20240101", "-0.5", "n/a", "2.0", "events/2024/01/01/a.export.CSV")]
+    spark.createDataFrame(rows, "event_day string, action_geo_lat string, action_geo_lon string, "
+                                "goldstein string, source_file string") \
+        .write.parquet(os.path.join(scratch_dir, "news_events.parquet"))
+    got = [tuple(r) for r in event_geo_grid(spark, scratch_dir).collect()]
+    assert got == [("202401", 1, 1, 1, 2.0)]
