@@ -68,11 +68,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
 
-    p = sub.add_parser("stream", help="keep a daily series current over an archive")
-    p.add_argument("series", choices=["bilateral", "confidence", "theme_tone", "volume"])
+    p = sub.add_parser("stream", help="keep a daily series (or hourly windows) current")
+    p.add_argument("series", choices=["bilateral", "confidence", "theme_tone", "volume", "hourly"])
     p.add_argument("--archive", required=True, help="root folder of the feed's archive")
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
+    p.add_argument("--pairs", help="table of (hour, event) counts, for hourly windows")
     p.add_argument("--continuous", action="store_true")
 
     args = parser.parse_args(argv)
@@ -93,6 +94,12 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in jobs:
             parser.error(f"unknown job {args.job}; one of: {', '.join(sorted(jobs))}")
         write_csv(jobs[args.job](spark, args.tables), args.out)
+    elif args.command == "stream" and args.series == "hourly":
+        from newsindex.streaming.hourly_windows import start_hourly_stream
+        if not args.pairs:
+            parser.error("hourly windows need --pairs")
+        start_hourly_stream(spark, args.archive, args.out, args.pairs, args.checkpoint,
+                            available_now=not args.continuous).awaitTermination()
     elif args.command == "stream":
         from newsindex.streaming import series_stream as ss
         series = {"bilateral": ss.bilateral_stream, "confidence": ss.confidence_stream,

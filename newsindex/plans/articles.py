@@ -110,11 +110,12 @@ FROM article_records WHERE {ARTICLES_IN_RANGE}
 
 
 def approx_tone_quantiles_daily(spark: SparkSession, root: str, start: str = DEFAULT_START,
-                                end: str = DEFAULT_END, accuracy: int = 10000) -> DataFrame:
+                                end: str = DEFAULT_END, accuracy: int = 1000) -> DataFrame:
     """Per record day: number of numeric tones and approximate median and 90th percentile.
 
-    ``percentile_approx`` keeps a mergeable sketch per day of bounded size;
-    its rank error is at most 1/``accuracy`` of the day's count.
+    ``percentile_approx`` keeps a mergeable sketch per day whose size depends
+    on ``accuracy``, not on the day's count; its rank error is at most
+    1/``accuracy`` of the count (0.1% by default, well inside a 1% bound).
     """
     articles = load_articles(spark, root, start, end)
     toned = articles.select(
