@@ -377,7 +377,7 @@ def gcam_dimension_means(spark: SparkSession, root: str, start: str = DEFAULT_ST
     parts = F.split(F.col("entry"), ":", 2)
     values = entries.select(
         "day", parts[0].alias("dimension"),
-        to_number(F.element_at(parts, 2)).alias("value"),
+        to_number(F.try_element_at(parts, F.lit(2))).alias("value"),
     ).where(F.col("value").isNotNull())
     return values.groupBy("day", "dimension").agg(
         F.count(F.lit(1)).alias("entries"), exact_mean(F.col("value")).alias("average_value"))

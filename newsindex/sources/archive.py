@@ -31,10 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from newsindex.sources.layouts import BIGINT_COLUMNS, FeedLayout
+from newsindex.sources.layouts import BIGINT_COLUMNS, EVENTS, FeedLayout
 from newsindex.sources.tables import as_date, in_range
 
 
+EVENTS_WIDTH = EVENTS.width
+
+
 def date_globs(start: str | dt.date, end: str | dt.date) -> list[str]:
     """Compact ``YYYY/MM/DD`` patterns covering exactly the days of [start, end]."""
     first, last = as_date(start), as_date(end)
@@ -128,6 +131,20 @@ def bind_fields(lines: DataFrame, layout: FeedLayout, source_file: Column) -> Da
                           source_file.alias("source_file"))
 
 
+def with_named_extras(events: DataFrame, width: int) -> DataFrame:
+    """Event rows with the fields beyond the 58th as named columns, for files ``width`` wide.
+
+    Field 59 is the event's theme list, named ``themes``; fields 60 onwards
+    are ``col_60``, ``col_61`` and so on. A row with fewer extra fields gets
+    nulls. ``extra_fields`` stays as it is.
+    """
+    base = EVENTS_WIDTH
+    named = [F.try_element_at(F.col("extra_fields"), F.lit(i - base))
+             .alias("themes" if i == base + 1 else f"col_{i}")
+             for i in range(base + 1, width + 1)]
+    return events.select("*", *named)
+
+
 def read_archive(spark: SparkSession, root: str, layout: FeedLayout,
                  start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Rows of the feed files in the day folders of [start, end] below ``root``.

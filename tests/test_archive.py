@@ -198,3 +198,16 @@ def test_jobs_over_landed_tables_equal_jobs_over_given_tables(spark, scratch_dir
                         (events.dedup_events, {})):
         assert_same_rows(job(spark, landed, **kwargs).toPandas(),
                          job(spark, root, **kwargs).toPandas())
+
+
+def test_named_extras_follow_the_file_width(spark, scratch_dir):
+    from newsindex.sources.archive import with_named_extras
+
+    root = os.path.join(scratch_dir, "events")
+    put(root, "2024/01/01/a.export.CSV", [event_line(1, "20240101", 61),
+                                          event_line(2, "20240101", 59)])
+    rows = read_archive(spark, root, EVENTS, "2024-01-01", "2024-01-01")
+    named = {r["event_id"]: r for r in with_named_extras(rows, 61).collect()}
+    assert named[1]["themes"] == "f58" and named[1]["col_60"] == "f59" and named[1]["col_61"] == "f60"
+    assert named[2]["themes"] == "f58" and named[2]["col_61"] is None
+    assert with_named_extras(rows, 58).columns == rows.columns

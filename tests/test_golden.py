@@ -220,3 +220,18 @@ def test_geo_grid_survives_absurd_coordinates(spark, scratch_dir):
         .write.parquet(os.path.join(scratch_dir, "news_events.parquet"))
     got = [tuple(r) for r in event_geo_grid(spark, scratch_dir).collect()]
     assert got == [("202401", 1, 1, 1, 2.0)]
+
+
+def test_gcam_entries_without_a_value_are_skipped(spark, scratch_dir):
+    """Entries with no ':' or no number must be skipped, not fail (made-up records)."""
+    import os
+
+    from newsindex.plans.articles import gcam_dimension_means
+
+    rows = [("20240101000000-1", "wc:10,c1.1:2,broken,c1.1:x,,v2.1: 0.5",
+             "gkg/2024/01/01/20240101000000.gkg.csv")]
+    spark.createDataFrame(rows, "record_id string, gcam string, source_file string") \
+        .write.parquet(os.path.join(scratch_dir, "article_records.parquet"))
+    got = sorted(tuple(r) for r in gcam_dimension_means(spark, scratch_dir).collect())
+    assert got == [("20240101", "c1.1", 1, 2.0), ("20240101", "v2.1", 1, 0.5),
+                   ("20240101", "wc", 1, 10.0)]
