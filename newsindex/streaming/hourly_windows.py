@@ -53,21 +53,32 @@ def _day_no(ts: str) -> F.Column:
 
 def merge_pairs(spark: SparkSession, changed: DataFrame, pairs_uri: str,
                 out_uri: str) -> None:
-    """Merge changed (hour, event id) counts into the pairs table and refresh touched days."""
-    changed = changed.withColumn("day_no", _day_no("window_start"))
-    if path_exists(spark, pairs_uri):
-        stored = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_uri)
-    else:
-        stored = spark.createDataFrame([], PAIRS_SCHEMA)
-    touched = stored.join(changed.select("day_no").distinct(), "day_no", "left_semi")
-    keys = ["day_no", "window_start", "event_id"]
-    merged = touched.join(changed.withColumnRenamed("rows", "fresh"), keys, "full").select(
-        *keys, F.coalesce("fresh", "rows").alias("rows"))
-    merged = cut_lineage(merged)
-    upsert_partitions(merged, pairs_uri, "day_no")
-    hourly = merged.groupBy("day_no", "window_start").agg(
-        F.sum("rows").alias("events"), F.count(F.lit(1)).alias("distinct_events"))
-    upsert_partitions(hourly, out_uri, "day_no")
+    """Merge changed (hour, event id) counts into the pairs table and refresh touched days.
+
+    Only the partitions of the days the micro-batch touched are read and
+    rewritten: the touched day numbers (at most one per calendar day) become
+    a static partition filter on the pairs table.
+    """
+    changed = changed.withColumn("day_no", _day_no("window_start")).persist()
+    try:
+        days = [r[0] for r in changed.select("day_no").distinct().collect()]
+        if not days:
+            return
+        if path_exists(spark, pairs_uri):
+            stored = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_uri)
+        else:
+            stored = spark.createDataFrame([], PAIRS_SCHEMA)
+        touched = stored.where(F.col("day_no").isin(days))
+        keys = ["day_no", "window_start", "event_id"]
+        merged = touched.join(changed.withColumnRenamed("rows", "fresh"), keys, "full").select(
+            *keys, F.coalesce("fresh", "rows").alias("rows"))
+        merged = cut_lineage(merged)
+        upsert_partitions(merged, pairs_uri, "day_no")
+        hourly = merged.groupBy("day_no", "window_start").agg(
+            F.sum("rows").alias("events"), F.count(F.lit(1)).alias("distinct_events"))
+        upsert_partitions(hourly, out_uri, "day_no")
+    finally:
+        changed.unpersist()
 
 
 def start_hourly_stream(spark: SparkSession, archive_root: str, out_uri: str, pairs_uri: str,
