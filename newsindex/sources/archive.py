@@ -5,7 +5,8 @@ tab-separated files, possibly in subfolders. A read over [start, end]:
 
 - lists only the day folders of the range, through one brace glob built from
   whole years, whole months and single days, so a five-year range is a
-  handful of patterns and missing days are simply not matched;
+  handful of patterns, missing days are simply not matched, and no row's
+  path needs checking afterwards;
 - keeps files whose name ends in the feed's suffix (case-sensitive), at any
   depth below a day folder;
 - reads lines with Spark's text source and splits them on tabs, with no
@@ -32,27 +33,31 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from pyspark.errors import AnalysisException
 
 from newsindex.sources.layouts import BIGINT_COLUMNS, EVENTS, FeedLayout
-from newsindex.sources.tables import as_date, in_range
+from newsindex.sources.tables import as_date
 
 
 EVENTS_WIDTH = EVENTS.width
 
 
 def date_globs(start: str | dt.date, end: str | dt.date) -> list[str]:
-    """Compact ``YYYY/MM/DD`` patterns covering exactly the days of [start, end]."""
+    """Compact ``YYYY/MM/DD`` patterns covering exactly the day folders of [start, end].
+
+    Whole years and whole months use two-digit classes, so only
+    digit-named folders match and no row needs its path checked again.
+    """
     first, last = as_date(start), as_date(end)
     out: list[str] = []
     day = first
     while day <= last:
         year_end = dt.date(day.year, 12, 31)
         if day.month == 1 and day.day == 1 and year_end <= last:
-            out.append(f"{day.year:04d}/*/*")
+            out.append(f"{day.year:04d}/[0-9][0-9]/[0-9][0-9]")
             day = year_end + dt.timedelta(days=1)
             continue
         next_month = dt.date(day.year + day.month // 12, day.month % 12 + 1, 1)
         month_end = next_month - dt.timedelta(days=1)
         if day.day == 1 and month_end <= last:
-            out.append(f"{day.year:04d}/{day.month:02d}/*")
+            out.append(f"{day.year:04d}/{day.month:02d}/[0-9][0-9]")
             day = next_month
             continue
         out.append(day.strftime("%Y/%m/%d"))
@@ -166,8 +171,7 @@ def read_archive(spark: SparkSession, root: str, layout: FeedLayout,
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_feed(spark, layout)
         raise
-    rows = bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
-    return rows.where(in_range("source_file", layout.suffix, start, end))
+    return bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None,

@@ -42,8 +42,9 @@ def ids(df) -> list[int]:
 def test_date_globs_cover_the_range_exactly():
     assert date_globs("2024-02-27", "2024-03-01") == [
         "2024/02/27", "2024/02/28", "2024/02/29", "2024/03/01"]
-    assert date_globs("2019-06-30", "2024-06-30")[:3] == ["2019/06/30", "2019/07/*", "2019/08/*"]
-    assert "2020/*/*" in date_globs("2019-06-30", "2024-06-30")
+    assert date_globs("2019-06-30", "2024-06-30")[:3] == [
+        "2019/06/30", "2019/07/[0-9][0-9]", "2019/08/[0-9][0-9]"]
+    assert "2020/[0-9][0-9]/[0-9][0-9]" in date_globs("2019-06-30", "2024-06-30")
     assert date_globs("2024-03-02", "2024-03-01") == []
 
 
@@ -58,8 +59,12 @@ def test_day_folders_in_range_only(spark, scratch_dir):
     put(root, "2024/02/27/c.export.csv", [event_line(7, "20240227")])
     put(root, "2024/02/27/d.export.CSV.zip", [event_line(8, "20240227")])
     put(root, "2024/02/27/e.mentions.CSV", [event_line(9, "20240227")])
+    put(root, "2024/xx/01/a.export.CSV", [event_line(10, "20240101")])
+    put(root, "2024/03/a.export.CSV", [event_line(11, "20240301")])
     df = read_archive(spark, root, EVENTS, "2024-02-27", "2024-03-01")
     assert ids(df) == [2, 3, 4, 6]
+    whole_year = read_archive(spark, root, EVENTS, "2024-01-01", "2024-12-31")
+    assert ids(whole_year) == [1, 2, 3, 4, 5, 6]
     files = {r[0] for r in df.select("source_file").collect()}
     assert "events/2024/02/27/sub/b.export.CSV" in files
 
