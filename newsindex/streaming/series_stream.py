@@ -27,10 +27,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from newsindex.functions.columns import day_key, primary_tone, to_number
 from newsindex.operators.selections import pair_condition
-from newsindex.sources.archive import bind_fields, qualify, relative_source_file
+from newsindex.sources.archive import bind_fields, date_globs, qualify, relative_source_file
 from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS, FeedLayout
 from newsindex.sources.sinks import upsert_partitions
-from newsindex.sources.tables import in_range
 
 
 def feed_stream(spark: SparkSession, root: str, layout: FeedLayout,
@@ -39,19 +38,22 @@ def feed_stream(spark: SparkSession, root: str, layout: FeedLayout,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of the feed files arriving below an archive root.
 
-    With ``start`` and ``end``, only files with the feed's suffix in day
-    folders of [start, end] count; with both ``None`` every arriving file
-    counts, whatever its folder or name.
+    With ``start`` and ``end``, only files with the feed's suffix in the day
+    folders of [start, end] count, and each trigger lists just those folders
+    (the same compact glob as the batch reader); with both ``None`` every
+    arriving file counts, whatever its folder or name.
     """
+    root = root.rstrip("/")
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     ranged = start is not None and end is not None
+    if ranged and not date_globs(start, end):
+        raise ValueError(f"empty date range: {start} to {end}")
     if ranged:
         reader = reader.option("pathGlobFilter", f"*{layout.suffix}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(root.rstrip("/"))
-    rows = bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
-    return rows.where(in_range("source_file", layout.suffix, start, end)) if ranged else rows
+    lines = reader.load(f"{root}/{{{','.join(date_globs(start, end))}}}" if ranged else root)
+    return bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
 
 
 @dataclass(frozen=True)
