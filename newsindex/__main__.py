@@ -6,6 +6,9 @@ Commands:
 - ``land``: land one feed's raw rows of a date range as a partitioned table.
 - ``run``: run one job over landed tables and write its result as CSV.
 - ``stream``: keep one daily series current over an archive as files arrive.
+- ``upsert``: recompute the bilateral series over a range and merge it into a
+  stored series table in place.
+- ``validate``: check a feed's rows and write the clean and quarantine tables.
 """
 
 from __future__ import annotations
@@ -76,6 +79,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--pairs", help="table of (hour, event) counts, for hourly windows")
     p.add_argument("--continuous", action="store_true")
 
+    p = sub.add_parser("upsert", help="merge a recomputed bilateral stretch into a stored series")
+    with_input(p)
+    p.add_argument("--table", required=True, help="stored series table (partitioned by day)")
+    p.add_argument("--a", default="CHN")
+    p.add_argument("--b", default="USA")
+
+    p = sub.add_parser("validate", help="write a feed's clean and quarantine tables")
+    with_input(p)
+    p.add_argument("--feed", required=True, choices=sorted(FEEDS))
+    p.add_argument("--clean", required=True)
+    p.add_argument("--quarantine", required=True)
+
     args = parser.parse_args(argv)
     spark = build_session(args.master)
 
@@ -94,6 +109,21 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in jobs:
             parser.error(f"unknown job {args.job}; one of: {', '.join(sorted(jobs))}")
         write_csv(jobs[args.job](spark, args.tables), args.out)
+    elif args.command == "upsert":
+        from newsindex.plans.events import bilateral_series
+        from newsindex.plans.panel import upsert_series_table
+        rows = _source(spark, args).read(FEEDS["events"], args.start, args.end)
+        upsert_series_table(bilateral_series(rows, args.a, args.b), args.table)
+    elif args.command == "validate":
+        from newsindex.operators.validation import validate
+        from newsindex.plans import quality
+        rules, keep = {
+            "events": (quality.event_rules, ["event_id", "source_file"]),
+            "mentions": (quality.mention_rules, ["event_id", "mention_identifier", "source_file"]),
+            "gkg": (quality.article_rules, ["record_id", "source_file"]),
+        }[args.feed]
+        rows = _source(spark, args).read(FEEDS[args.feed], args.start, args.end)
+        quality.write_validated(validate(rows, rules(), keep), args.clean, args.quarantine)
     elif args.command == "stream" and args.series == "hourly":
         from newsindex.streaming.hourly_windows import start_hourly_stream
         if not args.pairs:

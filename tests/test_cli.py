@@ -26,3 +26,33 @@ def test_run_refresh_and_stream(spark, scratch_dir):
                  os.path.join(scratch_dir, "hourly"), "--pairs", os.path.join(scratch_dir, "p"),
                  "--checkpoint", os.path.join(scratch_dir, "cp")]) == 0
     assert spark.read.parquet(os.path.join(scratch_dir, "hourly")).count() > 0
+
+
+def test_upsert_and_validate(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from newsindex.plans.events import bilateral_index
+    from newsindex.plans.panel import merge_series, read_series_table, save_series_table
+    from tests.helpers import assert_same_rows
+
+    root = data_dir("sf0.01")
+    table = os.path.join(scratch_dir, "bilateral")
+    save_series_table(bilateral_index(spark, root), table)
+    args = ["upsert", "--tables", root, "--start", "2024-01-01", "--end", "2024-06-30",
+            "--table", table]
+    assert main(args) == 0 and main(args) == 0
+    want = merge_series(bilateral_index(spark, root),
+                        bilateral_index(spark, root, "2024-01-01", "2024-06-30"),
+                        "average_goldstein")
+    assert_same_rows(read_series_table(spark, table).toPandas(), want.toPandas())
+
+    clean, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "bad")
+    assert main(["validate", "--tables", root, "--feed", "events", "--clean", clean,
+                 "--quarantine", quarantine]) == 0
+    good, bad = read_csv(spark, clean), read_csv(spark, quarantine)
+    assert "reason" in bad.columns and "reason" not in good.columns
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    from newsindex.plans.quality import events_validation
+    checked = events_validation(spark, root)
+    assert good.count() == checked.where("valid").count()
+    assert bad.count() == checked.where("not valid").count()
