@@ -117,13 +117,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "validate":
         from newsindex.operators.validation import validate
         from newsindex.plans import quality
-        rules, keep = {
-            "events": (quality.event_rules, ["event_id", "source_file"]),
-            "mentions": (quality.mention_rules, ["event_id", "mention_identifier", "source_file"]),
-            "gkg": (quality.article_rules, ["record_id", "source_file"]),
-        }[args.feed]
-        rows = _source(spark, args).read(FEEDS[args.feed], args.start, args.end)
-        quality.write_validated(validate(rows, rules(), keep), args.clean, args.quarantine)
+        rules = {"events": quality.event_rules, "mentions": quality.mention_rules,
+                 "gkg": quality.article_rules}[args.feed]
+        layout = FEEDS[args.feed]
+        rows = _source(spark, args).read(layout, args.start, args.end).select(*layout.table_columns)
+        quality.write_validated(validate(rows, rules()), args.clean, args.quarantine)
     elif args.command == "stream" and args.series == "hourly":
         from newsindex.streaming.hourly_windows import start_hourly_stream
         if not args.pairs:

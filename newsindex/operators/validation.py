@@ -24,8 +24,10 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return reason
 
 
-def validate(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns plus ``valid`` and ``reason`` for every row."""
+def validate(df: DataFrame, rules: Sequence[Rule],
+             keep: Sequence[str] | None = None) -> DataFrame:
+    """``keep`` columns (all columns when ``None``) plus ``valid`` and ``reason`` for every row."""
+    keep = list(df.columns) if keep is None else list(keep)
     checked = df.select(*keep, first_failure(rules).alias("reason"))
     return checked.select(*keep, F.col("reason").isNull().alias("valid"), "reason")
 

@@ -14,7 +14,6 @@ from newsindex.functions.columns import to_number, valid_day
 from newsindex.operators.validation import split_valid, validate
 from newsindex.plans.sqltext import in_range_sql, number_sql, valid_day_sql
 from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS
-from newsindex.sources.sinks import write_csv
 from newsindex.sources.tables import read_feed
 
 _COUNTRY = r"^[A-Z]{3}$"
@@ -120,7 +119,12 @@ SELECT record_id, source_file, reason IS NULL AS valid, reason FROM c
 
 
 def write_validated(checked: DataFrame, clean_uri: str, quarantine_uri: str) -> None:
-    """Write the valid rows to the clean table and the failing rows, with reason, to quarantine."""
+    """Write the valid rows to the clean table and the failing rows, with reason, to quarantine.
+
+    ``checked`` is the output of ``validate`` over whole rows (no ``keep``),
+    so both Parquet tables hold the rows as delivered; each replaces any
+    earlier table at its location.
+    """
     clean, quarantine = split_valid(checked)
-    write_csv(clean, clean_uri)
-    write_csv(quarantine, quarantine_uri)
+    clean.write.mode("overwrite").parquet(clean_uri)
+    quarantine.write.mode("overwrite").parquet(quarantine_uri)

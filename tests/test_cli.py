@@ -49,8 +49,9 @@ def test_upsert_and_validate(spark, scratch_dir):
     clean, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "bad")
     assert main(["validate", "--tables", root, "--feed", "events", "--clean", clean,
                  "--quarantine", quarantine]) == 0
-    good, bad = read_csv(spark, clean), read_csv(spark, quarantine)
+    good, bad = spark.read.parquet(clean), spark.read.parquet(quarantine)
     assert "reason" in bad.columns and "reason" not in good.columns
+    assert "goldstein" in good.columns and "extra_fields" in good.columns
     assert bad.where(F.col("reason").isNull()).count() == 0
     from newsindex.plans.quality import events_validation
     checked = events_validation(spark, root)
