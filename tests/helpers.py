@@ -74,8 +74,3 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert all(same(x, y) for x, y in zip(g, w)), f"{g} != {w}"
-
-
-def spark_rows(df) -> pd.DataFrame:
-    """A Spark result as pandas, timestamps in UTC."""
-    return df.toPandas()

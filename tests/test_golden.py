@@ -235,3 +235,10 @@ def test_gcam_entries_without_a_value_are_skipped(spark, scratch_dir):
     got = sorted(tuple(r) for r in gcam_dimension_means(spark, scratch_dir).collect())
     assert got == [("20240101", "c1.1", 1, 2.0), ("20240101", "v2.1", 1, 0.5),
                    ("20240101", "wc", 1, 10.0)]
+
+
+def test_row_count_audit(spark, events):
+    from newsindex.operators.series import row_count
+
+    assert row_count(events).first()["row_count"] == len(EVENTS)
+    assert row_count(events.where(F.lit(False))).first()["row_count"] == 0
