@@ -1,9 +1,10 @@
 """Jobs over the event feed.
 
 Each job takes the Spark session and the root folder of the landed tables,
-reads the in-range event rows and returns one declarative plan: a single
-scan with pushed-down column pruning, and at most one shuffle on the
-grouping key, with partial aggregation before it.
+reads the in-range event rows and returns one declarative plan. Most are a
+single scan with pushed-down filters and column pruning and one shuffle on
+the grouping key, with partial aggregation before it; jobs that join reduce
+each side to one row per join key before the join.
 """
 
 from __future__ import annotations
