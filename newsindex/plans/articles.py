@@ -103,7 +103,7 @@ def articles_landing(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 ARTICLES_LANDING_SQL = f"""
-SELECT *, strptime(regexp_extract(source_file, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
+SELECT *, try_strptime(regexp_extract(source_file, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
                    '%Y/%m/%d')::DATE AS file_date
 FROM article_records WHERE {ARTICLES_IN_RANGE}
 """
@@ -291,7 +291,7 @@ WITH numbered AS (
   SELECT row_number() OVER () AS r, * FROM article_records WHERE {ARTICLES_IN_RANGE}
 ), t AS (
   SELECT DISTINCT r,
-         CAST(date_trunc('week', strptime(substr(record_id, 1, 8), '%Y%m%d')) AS DATE) AS week,
+         CAST(date_trunc('week', try_strptime(substr(record_id, 1, 8), '%Y%m%d')) AS DATE) AS week,
          unnest(string_split(themes, ';')) AS theme
   FROM numbered
   WHERE themes IS NOT NULL

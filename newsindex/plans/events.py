@@ -328,7 +328,7 @@ def back_dated_events(spark: SparkSession, root: str, start: str = DEFAULT_START
 BACK_DATED_EVENTS_SQL = f"""
 SELECT CAST(date_diff('day',
          CASE WHEN {valid_day_sql('event_day')} THEN try_strptime(event_day, '%Y%m%d')::DATE END,
-         strptime(regexp_extract(source_file, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
+         try_strptime(regexp_extract(source_file, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
                   '%Y/%m/%d')::DATE) AS INTEGER) AS lag_days,
        count(*) AS events
 FROM news_events WHERE {EVENTS_IN_RANGE}
@@ -600,7 +600,7 @@ def bilateral_weekly(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 BILATERAL_WEEKLY_SQL = f"""
-SELECT CAST(date_trunc('week', strptime(event_day, '%Y%m%d')) AS DATE) AS week,
+SELECT CAST(date_trunc('week', try_strptime(event_day, '%Y%m%d')) AS DATE) AS week,
        count(*) AS events, {mean_sql('goldstein')} AS average_goldstein
 FROM news_events
 WHERE {EVENTS_IN_RANGE} AND {valid_day_sql('event_day')}

@@ -84,8 +84,10 @@ def late_file_report(spark: SparkSession, root: str, max_hours: float = 24.0) ->
 LATE_FILE_REPORT_SQL = """
 WITH d AS (
   SELECT feed, file_path,
-         CAST(strptime(substr(file_stamp, 1, 8), '%Y%m%d') AS DATE) AS file_date,
-         (epoch_us(listed_at) - epoch_us(CAST(strptime(file_stamp, '%Y%m%d%H%M%S') AS TIMESTAMP)
+         CASE WHEN regexp_full_match(file_stamp, '[0-9]{14}')
+              THEN CAST(try_strptime(substr(file_stamp, 1, 8), '%Y%m%d') AS DATE) END AS file_date,
+         (epoch_us(listed_at) - epoch_us(CAST(CASE WHEN regexp_full_match(file_stamp, '[0-9]{14}')
+              THEN try_strptime(file_stamp, '%Y%m%d%H%M%S') END AS TIMESTAMP)
               AT TIME ZONE 'UTC')) / 3.6e9 AS delay_hours
   FROM feed_files
 )
@@ -160,7 +162,7 @@ def _listed_in_range_sql() -> str:
 
 FEED_FILE_LISTING_SQL = f"""
 SELECT first(feed) AS feed, file_path,
-       CAST(strptime(regexp_extract(file_path, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
+       CAST(try_strptime(regexp_extract(file_path, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
                      '%Y/%m/%d') AS DATE) AS file_date,
        count(*) AS deliveries, max(listed_at) AS last_listed_at
 FROM feed_files WHERE {_listed_in_range_sql()} GROUP BY file_path
@@ -178,7 +180,7 @@ def files_per_day(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 FILES_PER_DAY_SQL = f"""
 SELECT feed,
-       CAST(strptime(regexp_extract(file_path, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
+       CAST(try_strptime(regexp_extract(file_path, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
                      '%Y/%m/%d') AS DATE) AS file_date,
        count(DISTINCT file_path) AS files, count(DISTINCT file_path) / 96 AS coverage
 FROM feed_files WHERE {_listed_in_range_sql()} GROUP BY ALL
@@ -211,7 +213,7 @@ WITH days AS (
 ), feeds AS (SELECT unnest(['events', 'mentions', 'gkg']) AS feed),
 covered AS (
   SELECT DISTINCT feed,
-         CAST(strptime(regexp_extract(file_path, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
+         CAST(try_strptime(regexp_extract(file_path, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
                        '%Y/%m/%d') AS DATE) AS missing_day
   FROM feed_files WHERE {_listed_in_range_sql()}
 )
@@ -282,6 +284,6 @@ DAY_KEY_AUDIT_SQL = _feed_union_sql(
     " count(*) FILTER (WHERE {key} IS NOT NULL AND NOT (coalesce(regexp_full_match({key},"
     " '[0-9]{{8}}'), false) AND try_strptime({key}, '%Y%m%d') IS NOT NULL)) AS malformed_keys,"
     " count(*) FILTER (WHERE coalesce(regexp_full_match({key}, '[0-9]{{8}}'), false)"
-    " AND try_strptime({key}, '%Y%m%d') IS NOT NULL AND NOT CAST(strptime({key}, '%Y%m%d') AS DATE)"
+    " AND try_strptime({key}, '%Y%m%d') IS NOT NULL AND NOT CAST(try_strptime({key}, '%Y%m%d') AS DATE)"
     f" BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}') AS outside_range"
     " FROM {table} WHERE {in_range}")

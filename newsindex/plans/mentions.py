@@ -72,7 +72,7 @@ def mentions_landing(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 MENTIONS_LANDING_SQL = f"""
-SELECT *, strptime(regexp_extract(source_file, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
+SELECT *, try_strptime(regexp_extract(source_file, '^[^/]+/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1),
                    '%Y/%m/%d')::DATE AS file_date
 FROM event_mentions WHERE {MENTIONS_IN_RANGE}
 """
@@ -224,7 +224,7 @@ WITH e AS (
   FROM event_mentions GROUP BY event_id
 )
 SELECT event_id, first_mention_time,
-       CAST(floor((epoch(strptime(first_mention_time, '%Y%m%d%H%M%S'))
+       CAST(floor((epoch(try_strptime(first_mention_time, '%Y%m%d%H%M%S'))
                    - epoch(first_event_ts)) / 60) AS BIGINT) AS lag_minutes
 FROM e WHERE first_mention_time IS NOT NULL
 """

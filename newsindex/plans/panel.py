@@ -368,7 +368,7 @@ SELECT count(DISTINCT day) AS distinct_days FROM s
 GOLDSTEIN_ROLLING_MEAN_SQL = f"""
 WITH s AS ({_bilateral_sql(DEFAULT_START, DEFAULT_END)}),
 v AS (
-  SELECT day, average_goldstein, CAST(strptime(day, '%Y%m%d') AS DATE) AS d FROM s
+  SELECT day, average_goldstein, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS d FROM s
   WHERE regexp_full_match(day, '[0-9]{{8}}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
 )
 SELECT a.day, a.average_goldstein,
@@ -387,7 +387,7 @@ def _volume_sql() -> str:
 VOLUME_ANOMALY_DAYS_SQL = f"""
 WITH s AS ({_volume_sql()}),
 v AS (
-  SELECT day, report_count, CAST(strptime(day, '%Y%m%d') AS DATE) AS d FROM s
+  SELECT day, report_count, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS d FROM s
   WHERE regexp_full_match(day, '[0-9]{{8}}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
 ),
 base AS (
