@@ -42,13 +42,18 @@ def write_csv_audited(df: DataFrame, uri: str) -> WriteReport:
 def land(df: DataFrame, uri: str, partition_by: str = "file_date") -> WriteReport:
     """Replace the Parquet table at ``uri`` with ``df`` partitioned by ``partition_by``.
 
-    An empty ``df`` writes nothing, so an earlier landed table stays as it was.
-    The reported row count is observed while writing.
+    Rows are rebalanced by the partition column first, so adaptive execution
+    gathers each day into tasks of the advisory size (splitting a large day,
+    packing small ones together): each day gets a few well-sized files
+    instead of one small file from every task that held some of its rows.
+    An empty ``df`` writes nothing, so an earlier landed table stays as it
+    was. The reported row count is observed while writing.
     """
     if df.isEmpty():
         return WriteReport(rows=0, written=False)
     return _observed_write(
-        df, lambda d: d.write.mode("overwrite").partitionBy(partition_by).parquet(uri))
+        df.hint("rebalance", partition_by),
+        lambda d: d.write.mode("overwrite").partitionBy(partition_by).parquet(uri))
 
 
 def upsert_partitions(df: DataFrame, uri: str, partition_by: str) -> None:
