@@ -228,8 +228,8 @@ def series_upsert(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
 
 def save_series_table(series: DataFrame, uri: str) -> None:
-    """Replace the stored series at ``uri``, one partition per day."""
-    series.write.mode("overwrite").partitionBy("day").parquet(uri)
+    """Replace the stored series at ``uri``, one partition (one file) per day."""
+    series.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(uri)
 
 
 def upsert_series_table(recomputed: DataFrame, uri: str) -> None:

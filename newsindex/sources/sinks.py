@@ -60,9 +60,11 @@ def upsert_partitions(df: DataFrame, uri: str, partition_by: str) -> None:
     """Replace only the partitions of the table at ``uri`` that ``df`` has rows for.
 
     Uses dynamic partition overwrite: partitions absent from ``df`` are left
-    untouched, so writing the same rows twice gives the same table.
+    untouched, so writing the same rows twice gives the same table. Rows are
+    rebalanced by the partition column first, so each partition gets a few
+    well-sized files.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by)
        .parquet(uri))
