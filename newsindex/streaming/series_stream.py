@@ -28,7 +28,14 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from newsindex.functions.columns import day_key, primary_tone, to_number
 from newsindex.operators.selections import pair_condition
 from newsindex.sources.archive import bind_fields, date_globs, qualify, relative_source_file
-from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS, FeedLayout
+from newsindex.sources.layouts import (
+    ARTICLES,
+    DEFAULT_END,
+    DEFAULT_START,
+    EVENTS,
+    MENTIONS,
+    FeedLayout,
+)
 from newsindex.sources.sinks import upsert_partitions
 
 
@@ -46,13 +53,14 @@ def feed_stream(spark: SparkSession, root: str, layout: FeedLayout,
     root = root.rstrip("/")
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     ranged = start is not None and end is not None
-    if ranged and not date_globs(start, end):
+    globs = date_globs(start, end) if ranged else []
+    if ranged and not globs:
         raise ValueError(f"empty date range: {start} to {end}")
     if ranged:
         reader = reader.option("pathGlobFilter", f"*{layout.suffix}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(f"{root}/{{{','.join(date_globs(start, end))}}}" if ranged else root)
+    lines = reader.load(f"{root}/{{{','.join(globs)}}}" if ranged else root)
     return bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
 
 
