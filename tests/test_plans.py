@@ -90,3 +90,11 @@ def test_daily_series_aggregate_before_the_shuffle(spark):
     df = events.bilateral_index(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert text.index("partial_sum") > text.index("Exchange hashpartitioning")
+
+
+def test_global_top_k_limits_each_task_before_gathering(spark):
+    df = articles.top_persons(spark, data_dir("sf0.001"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    gather = text.index("Exchange SinglePartition")
+    assert "WindowGroupLimit" in text[gather:] and "Partial" in text[gather:]
