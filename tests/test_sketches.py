@@ -29,8 +29,9 @@ def test_distinct_sources_within_five_percent(spark, scale):
         assert abs(row["distinct_sources"] - exact[row["day"]]) <= 0.05 * exact[row["day"]]
 
 
-def test_tone_quantiles_within_rank_bounds(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_tone_quantiles_within_rank_bounds(spark, scale):
+    root = data_dir(scale)
     rows = duckdb.connect().execute(
         f"SELECT substr(record_id, 1, 8) AS day, "
         f"TRY_CAST(trim(split_part(tone, ',', 1)) AS DOUBLE) AS t "
