@@ -22,8 +22,17 @@ class WriteReport:
 
 
 def write_csv(df: DataFrame, uri: str) -> None:
-    """Replace the folder at ``uri`` with headered, multi-part CSV of ``df``."""
-    df.write.mode("overwrite").option("header", "true").csv(uri)
+    """Replace the folder at ``uri`` with headered, multi-part CSV of ``df``.
+
+    Text is written as it is: leading and trailing spaces are kept (a code
+    such as ``'USA '`` differs from ``'USA'``). An empty text is written
+    quoted, a null as nothing; Spark's CSV reader reads both back as null.
+    """
+    (df.write.mode("overwrite")
+       .option("header", "true")
+       .option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false")
+       .csv(uri))
 
 
 def _observed_write(df: DataFrame, write) -> WriteReport:

@@ -216,3 +216,11 @@ def test_named_extras_follow_the_file_width(spark, scratch_dir):
     assert named[1]["themes"] == "f58" and named[1]["col_60"] == "f59" and named[1]["col_61"] == "f60"
     assert named[2]["themes"] == "f58" and named[2]["col_61"] is None
     assert with_named_extras(rows, 58).columns == rows.columns
+
+
+def test_csv_round_trip_keeps_spaces(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    rows = [("USA ", " x", "a,b"), ("CHN", None, "c")]
+    write_csv(spark.createDataFrame(rows, "a string, b string, c string"), out)
+    back = sorted(tuple(r) for r in read_csv(spark, out).collect())
+    assert back == sorted(rows, key=lambda r: r[0])
