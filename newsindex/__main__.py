@@ -67,9 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True)
 
     p = sub.add_parser("run", help="run one job over landed tables, write CSV")
-    p.add_argument("job")
-    p.add_argument("--tables", required=True)
-    p.add_argument("--out", required=True)
+    p.add_argument("job", help="job name, such as bilateral_index or top_country_pairs")
+    p.add_argument("--tables", required=True, help="folder of landed tables")
+    p.add_argument("--out", required=True, help="output folder (replaced)")
 
     p = sub.add_parser("stream", help="keep a daily series (or hourly windows) current")
     p.add_argument("series", choices=["bilateral", "confidence", "theme_tone", "volume", "hourly"])
