@@ -97,6 +97,8 @@ def _differences(model: KneserNeyPair):
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and offset of P(y = 1), by Newton's method with a slight pull to 0."""
+    if not len(x):
+        return 0.0, -1.0
     scale = float(np.std(x)) or 1.0
     rows, w = np.column_stack([x / scale, np.ones(len(x))]), np.zeros(2)
     for _ in range(steps):
@@ -116,8 +118,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 500
 
     There is one output row for each input row, repeated rows and rows without
     ``doc_id`` included. A text without words scores like one that speaks for
-    neither class. If either class has no text to learn from, all score 0 or 1
-    alike, whichever class there is, or 0 without labels. Labels that are null or
+    neither class. Without labelled texts all score alike, below 0.5; with texts of one
+    class only, all are taken for that class. Labels that are null or
     neither 0 nor 1 are ignored, and so are further columns.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
