@@ -51,7 +51,10 @@ def feed_stream(spark: SparkSession, root: str, layout: FeedLayout,
     arriving file counts, whatever its folder or name.
     """
     root = root.rstrip("/")
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    # Files are remembered and accepted whatever their age: by default Spark forgets paths
+    # after a week, counts them again when they are re-delivered, and skips late old files.
+    reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))
     ranged = start is not None and end is not None
     globs = date_globs(start, end) if ranged else []
     if ranged and not globs:
@@ -155,7 +158,7 @@ def start_series_stream(spark: SparkSession, series: StreamedSeries, archive_roo
     rows = feed_stream(spark, archive_root, series.layout, start, end, max_files_per_trigger)
 
     def write_all_days(result: DataFrame, batch_id: int) -> None:
-        series.finish(result).coalesce(1).write.mode("overwrite").parquet(out_uri)
+        series.finish(result).repartition(1).write.mode("overwrite").parquet(out_uri)
 
     def write_changed_days(changed: DataFrame, batch_id: int) -> None:
         upsert_partitions(series.finish(changed), out_uri, "day")
