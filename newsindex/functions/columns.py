@@ -120,7 +120,7 @@ def stamp_to_timestamp(c: str | Column) -> Column:
         return F.substring(col, pos, length).cast("int")
 
     return F.when(
-        col.rlike(_DIGITS14),
+        col.rlike(_DIGITS14) & valid_day(F.substring(col, 1, 8)) & (part(1, 4) > 0) & (part(13, 2) < 60),
         F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
                              part(13, 2), F.lit("UTC")),
     )

@@ -367,12 +367,14 @@ def tone_goldstein_correlation(spark: SparkSession, root: str, start: str = DEFA
     ).where(F.col("g").isNotNull() & F.col("t").isNotNull())
     agg = pairs.groupBy("month").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("g", "t").alias("r"),
-        F.var_pop("g").alias("vg"),
-        F.var_pop("t").alias("vt"),
+        (F.min("g") < F.max("g")).alias("g_varies"),
+        (F.min("t") < F.max("t")).alias("t_varies"),
+        F.covar_pop("g", "t").alias("covariance"),
+        (F.stddev_pop("g") * F.stddev_pop("t")).alias("deviations"),
     )
-    defined = (F.col("pairs") >= 2) & (F.col("vg") > 0) & (F.col("vt") > 0)
-    return agg.select("month", "pairs", F.when(defined, F.col("r")).alias("correlation"))
+    # The variance of equal values can come out above 0 by rounding; their range can't.
+    r = F.try_divide("covariance", "deviations")
+    return agg.select("month", "pairs", F.when(F.col("g_varies") & F.col("t_varies"), r).alias("correlation"))
 
 
 TONE_GOLDSTEIN_CORRELATION_SQL = f"""

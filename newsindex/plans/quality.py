@@ -16,8 +16,8 @@ from newsindex.plans.sqltext import in_range_sql, number_sql, valid_day_sql
 from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS
 from newsindex.sources.tables import read_feed
 
-_COUNTRY = r"^[A-Z]{3}$"
-_WHOLE = r"^[+-]?[0-9]+$"
+_COUNTRY = r"^[A-Z]{3}\z"
+_WHOLE = r"^[+-]?[0-9]+\z"
 
 
 def event_rules():
@@ -36,7 +36,7 @@ def mention_rules():
     t = F.col("mention_time")
     conf = F.trim(F.col("confidence"))
     return [
-        ("time", t.rlike(r"^[0-9]{14}$") & valid_day(F.substring(t, 1, 8))),
+        ("time", t.rlike(r"^[0-9]{14}\z") & valid_day(F.substring(t, 1, 8))),
         ("confidence", F.col("confidence").isNull()
          | (conf.rlike(_WHOLE) & conf.try_cast("bigint").between(0, 100))),
     ]

@@ -115,7 +115,8 @@ def qualify(spark: SparkSession, uri: str) -> str:
 
 
 def bind_fields(lines: DataFrame, layout: FeedLayout, source_file: Column) -> DataFrame:
-    """Bind the tab-separated fields of ``value`` lines to the layout's names."""
+    """Bind the tab-separated fields of ``value`` lines to the layout's names; blank lines are no rows."""
+    lines = lines.where(F.col("value").rlike(r"\S"))
     fields = F.split(F.col("value"), "\t", -1)
     width = F.size(fields)
     n = layout.width

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,10 @@ def write_csv(df: DataFrame, uri: str) -> None:
     Text is written as it is: leading and trailing spaces are kept (a code
     such as ``'USA '`` differs from ``'USA'``). An empty text is written
     quoted, a null as nothing; Spark's CSV reader reads both back as null.
+    Arrays are written as JSON text, which ``from_json`` reads back.
     """
-    (df.write.mode("overwrite")
+    arrays = {f.name: F.to_json(F.col(f.name)) for f in df.schema if isinstance(f.dataType, ArrayType)}
+    (df.withColumns(arrays).write.mode("overwrite")
        .option("header", "true")
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")
