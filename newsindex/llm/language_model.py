@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsindex.llm.texts import byte_texts, hash_spans, lists, lower_ascii, mix, signed, spans
@@ -182,7 +182,11 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     taught = documents.where("training").select("text")
     counts = cut_lineage(taught.mapInArrow(_word_counts, "hash long, word_group long, n long")
                          .groupBy("hash", "word_group").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "hash").limit(HEAD_WORDS).toArrow()
+    # The lowest count down to which all words fit; few different counts occur.
+    falling = Window.partitionBy(F.lit(0)).orderBy(F.desc("n"))
+    least = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn(
+        "upto", F.sum("words").over(falling)).where(F.col("upto") <= HEAD_WORDS).agg(F.min("n")).first()[0]
+    top = counts.where(F.col("n") >= F.lit(least)).toArrow().sort_by([("n", "descending"), ("hash", "ascending")])
     hashes, n = (top.column(c).to_numpy() for c in ("hash", "n"))
     rank = np.arange(len(hashes))
     single = (rank < _SINGLE - 1) & (hashes != _END)
