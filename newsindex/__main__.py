@@ -23,9 +23,9 @@ from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START, FEEDS
 
 
 def _jobs() -> dict:
-    from newsindex.plans import articles, events, files, mentions, models, network, panel, quality
+    from newsindex.plans import articles, events, files, intake, mentions, models, network, panel, quality
     jobs = {}
-    for module in (events, mentions, articles, files, quality, panel, network, models):
+    for module in (events, mentions, articles, files, quality, panel, network, models, intake):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

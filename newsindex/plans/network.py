@@ -1,13 +1,18 @@
-"""Network jobs: influence of countries and stories of linked events."""
+"""Network jobs: influence of countries, stories of linked events, and events by the theme of their articles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsindex.functions.columns import to_number
 from newsindex.operators.graph import connected_components, pagerank, star_edges
-from newsindex.plans.events import load_events
-from newsindex.plans.mentions import load_mentions
+from newsindex.operators.selections import with_theme
+from newsindex.plans.articles import ARTICLES_IN_RANGE, load_articles
+from newsindex.plans.events import EVENTS_IN_RANGE, load_events
+from newsindex.plans.mentions import MENTIONS_IN_RANGE, load_mentions
+from newsindex.plans.sqltext import mean_sql
+from newsindex.session import cut_lineage
 from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START
 
 
@@ -48,3 +53,58 @@ def story_clusters(spark: SparkSession, root: str, start: str = DEFAULT_START,
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("story_size"))
     return components.join(sizes, "component").select(
         F.col("id").alias("event_id"), F.col("component").alias("story_id"), "story_size")
+
+
+def theme_bilateral_index(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                          end: str = DEFAULT_END, t: str = "ENV") -> DataFrame:
+    """Daily Goldstein mean of each country pair over the events that articles on theme ``t`` report on.
+
+    An event counts once for each of its rows, however many documents mention
+    it; ``documents`` counts the different documents on the theme behind a row.
+    """
+    on_theme = with_theme(load_articles(spark, root, start, end), t).select(
+        F.col("document_id").alias("mention_identifier"))
+    # The semi join comes before the distinct: both its sides are then plain shuffles, so a
+    # document or desk label with very many mentions can be split.
+    links = cut_lineage(load_mentions(spark, root, start, end).select("event_id", "mention_identifier")
+                        .join(on_theme, "mention_identifier", "left_semi").distinct())
+
+    c1, c2 = F.col("actor1_country"), F.col("actor2_country")
+    pair = ["day", "country_a", "country_b"]
+    scored = load_events(spark, root, start, end).where(c1 != c2).select(
+        "event_id", F.col("event_day").alias("day"), F.least(c1, c2).alias("country_a"),
+        F.greatest(c1, c2).alias("country_b"), to_number("goldstein").alias("score"))
+    rows = cut_lineage(scored.join(links, "event_id", "left_semi"))
+    sums = rows.groupBy(*pair).agg(F.count(F.lit(1)).alias("events"), F.sum("score").alias("total"),
+                                   F.count("score").alias("n"))
+    documents = (rows.select("event_id", *pair).distinct().join(links, "event_id")
+                 .select(*pair, "mention_identifier").distinct()
+                 .groupBy(*pair).agg(F.count(F.lit(1)).alias("documents")))
+    # Stacked rather than joined, since a null day is a day too.
+    return sums.unionByName(documents, allowMissingColumns=True).groupBy(*pair).agg(
+        F.sum("events").alias("events"),
+        F.try_divide(F.sum("total").cast("double"), F.sum("n")).alias("average_goldstein"),
+        F.sum("documents").alias("documents"))
+
+
+THEME_BILATERAL_INDEX_SQL = f"""
+WITH links AS (
+  SELECT DISTINCT event_id, mention_identifier AS document FROM event_mentions
+  WHERE {MENTIONS_IN_RANGE} AND mention_identifier IN (
+    SELECT document_id FROM article_records WHERE {ARTICLES_IN_RANGE} AND contains(themes, 'ENV'))
+), kept AS (
+  SELECT event_id, event_day AS day, goldstein, least(actor1_country, actor2_country) AS country_a,
+         greatest(actor1_country, actor2_country) AS country_b
+  FROM news_events
+  WHERE {EVENTS_IN_RANGE} AND actor1_country <> actor2_country
+    AND event_id IN (SELECT event_id FROM links)
+), means AS (
+  SELECT day, country_a, country_b, count(*) AS events, {mean_sql('goldstein')} AS average_goldstein
+  FROM kept GROUP BY ALL
+), documents AS (
+  SELECT day, country_a, country_b, count(DISTINCT document) AS documents
+  FROM kept JOIN links USING (event_id) GROUP BY ALL
+)
+SELECT m.*, d.documents FROM means m JOIN documents d
+  ON m.day IS NOT DISTINCT FROM d.day AND m.country_a = d.country_a AND m.country_b = d.country_b
+"""

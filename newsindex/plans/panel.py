@@ -26,6 +26,7 @@ from newsindex.operators.timeseries import dated, gather_trailing
 from newsindex.plans.articles import load_articles, volume_index
 from newsindex.plans.events import bilateral_index, bilateral_series, load_events
 from newsindex.plans.mentions import load_mentions
+from newsindex.session import cut_lineage
 from newsindex.sources.feeds import ArchiveSource, TableSource
 from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START, EVENTS, MENTIONS
 from newsindex.sources.sinks import upsert_partitions, write_csv
@@ -299,6 +300,34 @@ def volume_anomaly_days(spark: SparkSession, root: str, z_min: float = 3.0,
     return scored.where(F.col("z").isNotNull() & (F.abs("z") >= F.lit(z_min)))
 
 
+def series_lead_lag(spark: SparkSession, root: str, max_lag: int = 14) -> DataFrame:
+    """Correlation of every two of the four series, the follower 0 to ``max_lag`` days behind.
+
+    Each day of a leader is sent to the days up to ``max_lag`` ahead and joined with the
+    followers there. Days that a series lacks are not filled.
+    """
+    measures = {"bilateral": "average_goldstein", "confidence": "average_confidence",
+                "theme_tone": "average_tone", "volume": "report_count"}
+    values = F.array(*[F.struct(F.lit(name).alias("series"), F.col(column).cast("double").alias("value"))
+                       for name, column in measures.items()])
+    series = cut_lineage(dated(daily_panel(spark, root)).select("date", F.inline(values))
+                         .where("value IS NOT NULL"))
+    lags = F.sequence(F.lit(0), F.lit(max_lag))
+    sent = series.select(F.col("series").alias("leader"), F.col("value").alias("x"), "date",
+                         F.explode(lags).alias("lag")).withColumn("date", F.date_add("date", F.col("lag")))
+    followers = series.select(F.col("series").alias("follower"), F.col("value").alias("y"), "date")
+    varies = (F.max("x") - F.min("x") > 1e-9) & (F.max("y") - F.min("y") > 1e-9)
+    found = sent.join(followers, "date").where("leader != follower").groupBy("leader", "follower", "lag").agg(
+        F.count(F.lit(1)).alias("days"), varies.alias("varies"), F.covar_pop("x", "y").alias("covariance"),
+        (F.stddev_pop("x") * F.stddev_pop("y")).alias("deviations"))
+    pairs = [F.struct(F.lit(x).alias("leader"), F.lit(y).alias("follower"))
+             for x in measures for y in measures if x != y]
+    every = spark.range(1).select(F.inline(F.array(*pairs))).select("*", F.explode(lags).alias("lag"))
+    return every.join(found, ["leader", "follower", "lag"], "left").select(
+        "leader", "follower", "lag", F.coalesce("days", F.lit(0)).alias("days"),
+        F.when(F.col("varies"), F.try_divide("covariance", "deviations")).alias("correlation"))
+
+
 def _series_ctes() -> str:
     from newsindex.plans.articles import THEME_INDEX_SQL, VOLUME_INDEX_SQL
     from newsindex.plans.events import BILATERAL_INDEX_SQL
@@ -341,6 +370,31 @@ def _bilateral_sql(start: str, end: str) -> str:
                                        f"'{start.replace('-', '/')}' AND '{end.replace('-', '/')}'")
 
 
+SERIES_LEAD_LAG_SQL = f"""
+WITH panel AS ({DAILY_PANEL_SQL}),
+dated AS (
+  SELECT *, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS d FROM panel
+  WHERE regexp_full_match(day, '[0-9]{{8}}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+), s AS (
+  SELECT 'bilateral' AS series, d, average_goldstein AS v FROM dated
+  UNION ALL SELECT 'confidence', d, average_confidence FROM dated
+  UNION ALL SELECT 'theme_tone', d, average_tone FROM dated
+  UNION ALL SELECT 'volume', d, report_count FROM dated
+), present AS (SELECT * FROM s WHERE v IS NOT NULL),
+names AS (SELECT DISTINCT series FROM s),
+every AS (
+  SELECT a.series AS leader, b.series AS follower, CAST(k.k AS INTEGER) AS lag
+  FROM names a JOIN names b ON a.series <> b.series CROSS JOIN range(0, 15) k(k)
+)
+SELECT e.leader, e.follower, e.lag, count(y.v) AS days,
+       CASE WHEN max(x.v) FILTER (y.v IS NOT NULL) - min(x.v) FILTER (y.v IS NOT NULL) > 1e-9
+             AND max(y.v) - min(y.v) > 1e-9 THEN corr(x.v, y.v) END AS correlation
+FROM every e LEFT JOIN present x ON x.series = e.leader
+LEFT JOIN present y ON y.series = e.follower AND y.d = x.d + e.lag
+GROUP BY ALL
+"""
+
+
 SERIES_UPSERT_SQL = f"""
 WITH stored AS ({_bilateral_sql(DEFAULT_START, DEFAULT_END)}),
 fresh AS ({_bilateral_sql("2024-01-01", "2024-06-30")})

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("feed_files", "news_events", "event_mentions", "article_records")
+TABLES = ("feed_files", "news_events", "event_mentions", "article_records", "raw_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

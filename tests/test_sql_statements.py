@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from newsindex.plans import articles, events, files, mentions, panel, quality
+from newsindex.plans import articles, events, files, intake, mentions, network, panel, quality
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
-MODULES = (events, mentions, articles, files, quality, panel)
+MODULES = (events, mentions, articles, files, quality, panel, network, intake)
 
 
 def _cases():
