@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from newsindex.operators.skew import frequent_keys, join_spread
 from newsindex.session import cut_lineage
 
 
@@ -21,11 +22,13 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Link every member of a group to the group's smallest member.
 
     A group of ``k`` members gives ``k - 1`` edges (a star), not the
-    ``k(k-1)/2`` pairs, yet connects the members the same way.
+    ``k(k-1)/2`` pairs, yet connects the members the same way. A group with
+    very many members stays spread over all tasks; ``memberships`` are read
+    several times, so they should be a stored table or a checkpoint.
     """
-    pairs = memberships.select(group, member).distinct()
+    pairs = memberships.select(group, member)
     centre = pairs.groupBy(group).agg(F.min(member).alias("centre"))
-    return pairs.join(centre, group).where(F.col(member) != F.col("centre")).select(
+    return join_spread(pairs, centre, group).where(F.col(member) != F.col("centre")).select(
         F.col(member).alias("src"), F.col("centre").alias("dst")).distinct()
 
 
@@ -33,29 +36,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """Smallest node id of each node's connected component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round takes, for every node, the smallest label among itself and its
-    neighbours, then jumps every label to its own label's label, which
-    roughly halves the remaining distance to the component minimum. Stops
-    when a round changes no label; the count of changed labels is observed
-    in the same job that checkpoints the round. Returns ``id, component``.
+    Each round gives every node the smallest among its label, its neighbours'
+    labels and its label's own label, which roughly halves the remaining
+    distance to the component minimum. Stops when a round changes no label;
+    the count of changed labels is observed in the same job that checkpoints
+    the round. Nodes with very many neighbours and labels that very many nodes
+    share are joined without gathering their rows. Returns ``id, component``.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = cut_lineage(both)
+    both = cut_lineage(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    hubs = cut_lineage(frequent_keys(both, "src"))
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")).distinct())
     for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels, both["src"] == labels["id"]).groupBy(
-            F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
-        best = labels.join(offered, "id", "left").select(
-            "id", F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"))
-        parent = best.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = best.join(parent, best["label"] == parent["pid"], "left").select(
-            "id", "old", F.least("label", F.coalesce("plabel", "label")).alias("label"))
+        own = labels.select(F.col("id").alias("src"), F.col("label").alias("offer"))
+        offered = join_spread(both, own, "src", hubs).select(
+            F.col("dst").alias("id"), "offer", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        jumped = join_spread(labels, own.withColumnRenamed("src", "label"), "label").select(
+            "id", "offer", F.col("label").alias("old"))
+        best = offered.unionByName(jumped).groupBy("id").agg(
+            F.min("offer").alias("offer"), F.max("old").alias("old")).where("old IS NOT NULL").select(
+            "id", "old", F.least("offer", "old").alias("label"))
         obs = Observation(f"components_round_{round_no}")
-        jumped = cut_lineage(jumped.observe(
+        best = cut_lineage(best.observe(
             obs, F.count_if(F.col("label") != F.col("old")).alias("changed")))
-        labels = jumped.drop("old")
+        labels = best.drop("old")
         if obs.get["changed"] == 0:
             break
     else:

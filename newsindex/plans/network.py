@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsindex.functions.columns import to_number
 from newsindex.operators.graph import connected_components, pagerank, star_edges
 from newsindex.operators.selections import with_theme
+from newsindex.operators.skew import join_spread
 from newsindex.plans.articles import ARTICLES_IN_RANGE, load_articles
 from newsindex.plans.events import EVENTS_IN_RANGE, load_events
 from newsindex.plans.mentions import MENTIONS_IN_RANGE, load_mentions
@@ -45,13 +46,13 @@ def story_clusters(spark: SparkSession, root: str, start: str = DEFAULT_START,
     events as a star around its smallest event, so a document mentioning
     many events adds one edge per event, never all pairs.
     """
-    web = load_mentions(spark, root, start, end).where(F.col("mention_type") == F.lit("1")) \
-        .select("event_id", "mention_identifier")
-    nodes = web.select(F.col("event_id").alias("id")).distinct()
+    web = cut_lineage(load_mentions(spark, root, start, end).where(F.col("mention_type") == F.lit("1"))
+                      .select("event_id", "mention_identifier").distinct())
+    nodes = web.select(F.col("event_id").alias("id")).where("id IS NOT NULL").distinct()
     edges = star_edges(web, "mention_identifier", "event_id")
     components = connected_components(nodes, edges)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("story_size"))
-    return components.join(sizes, "component").select(
+    return join_spread(components, sizes, "component").select(
         F.col("id").alias("event_id"), F.col("component").alias("story_id"), "story_size")
 
 
