@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from newsindex.llm.texts import (byte_texts, gram_hashes, lists, mix, signed, sorted_groups,
                                  word_hashes)
 from newsindex.operators.graph import connected_components
+from newsindex.operators.skew import join_spread
 from newsindex.session import cut_lineage
 
 #: Largest block of a bucket, in sets and in n-grams.
@@ -223,16 +224,17 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, n: int = 5,
     parts = connected_components(
         found.select(F.col("set_id").alias("id")).distinct(),
         found.where("set_id != root").select(F.col("set_id").alias("src"), F.col("root").alias("dst")))
-    members = (sets.select("set_id", "doc_id", "copies").join(linked, "set_id", "left")
-               .join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
+    members = cut_lineage(sets.select("set_id", "doc_id", "copies").join(linked, "set_id", "left")
+                          .join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
+                          .withColumn("component", F.coalesce("component", "set_id")))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    classes = cut_lineage(members.join(smallest, "component").select(
+    classes = cut_lineage(join_spread(members, smallest, "component").select(
         "set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return profiles.select("doc_id", F.when(F.col("n_grams") > 0, F.col("set_id")).alias("set_id")).join(
-        classes, "set_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    # One text may have very many copies, and very many texts may have no words.
+    return join_spread(profiles.where("n_grams > 0"), classes, "set_id").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links").unionByName(
+        profiles.where("n_grams = 0").select(
+            "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
 def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
