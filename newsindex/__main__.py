@@ -4,7 +4,7 @@ Commands:
 
 - ``refresh``: build and write the four daily series for a date range.
 - ``land``: land one feed's raw rows of a date range as a partitioned table.
-- ``run``: run one job over landed tables and write its result as CSV.
+- ``run``: run one job over landed tables or raw archives and write its result as CSV.
 - ``stream``: keep one daily series current over an archive as files arrive.
 - ``upsert``: recompute the bilateral series over a range and merge it into a
   stored series table in place.
@@ -66,10 +66,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--feed", required=True, choices=sorted(FEEDS))
     p.add_argument("--out", required=True)
 
-    p = sub.add_parser("run", help="run one job over landed tables, write CSV")
+    p = sub.add_parser("run", help="run one job over landed tables or raw archives, write CSV")
     p.add_argument("job", help="job name, such as bilateral_index or top_country_pairs")
-    p.add_argument("--tables", required=True, help="folder of landed tables")
+    with_input(p)
+    p.set_defaults(start=None, end=None)
     p.add_argument("--out", required=True, help="output folder (replaced)")
+    p.add_argument("--a", help="first country (the acting one in country_pair_extract)")
+    p.add_argument("--b", help="second country")
+    p.add_argument("--t", help="text that the themes contain")
+    p.add_argument("--k", type=int, help="how many to keep in a top-k job")
 
     p = sub.add_parser("stream", help="keep a daily series (or hourly windows) current")
     p.add_argument("series", choices=["bilateral", "confidence", "theme_tone", "volume", "hourly"])
@@ -98,17 +103,26 @@ def main(argv: list[str] | None = None) -> int:
         from newsindex.plans.panel import refresh_daily_series
         report = refresh_daily_series(spark, _source(spark, args), args.out, args.start,
                                       args.end, args.a, args.b, args.t)
-        print(json.dumps({"loaded_rows": report.loaded_rows, "written": report.written}))
+        skipped = sum(_source(spark, args).skipped(layout, args.start, args.end) for layout in FEEDS.values())
+        print(json.dumps({"loaded_rows": report.loaded_rows, "written": report.written,
+                          "skipped_files": skipped}))
     elif args.command == "land":
         from newsindex.plans.landing import land_feed
-        report = land_feed(_source(spark, args), FEEDS[args.feed], args.out, args.start, args.end)
-        print(json.dumps({"rows": report.rows, "written": report.written}))
+        source = _source(spark, args)
+        report = land_feed(source, FEEDS[args.feed], args.out, args.start, args.end)
+        print(json.dumps({"rows": report.rows, "written": report.written,
+                          "skipped_files": source.skipped(FEEDS[args.feed], args.start, args.end)}))
     elif args.command == "run":
         from newsindex.sources.sinks import write_csv
         jobs = _jobs()
         if args.job not in jobs:
             parser.error(f"unknown job {args.job}; one of: {', '.join(sorted(jobs))}")
-        write_csv(jobs[args.job](spark, args.tables), args.out)
+        given = {name: getattr(args, name) for name in ("start", "end", "a", "b", "t", "k")
+                 if getattr(args, name) is not None}
+        unknown = set(given) - set(inspect.signature(jobs[args.job]).parameters)
+        if unknown:
+            parser.error(f"{args.job} does not take --{', --'.join(sorted(unknown))}")
+        write_csv(jobs[args.job](spark, args.tables or _source(spark, args), **given), args.out)
     elif args.command == "upsert":
         from newsindex.plans.events import bilateral_series
         from newsindex.plans.panel import upsert_series_table

@@ -23,16 +23,13 @@ def country_pagerank(spark: SparkSession, root: str, start: str = DEFAULT_START,
 
     Nodes are the distinct non-null actor countries (exact text); the edge
     x -> y (x != y) weighs the number of in-range events in which x acts on
-    y. The edge table is one aggregation of the event scan.
+    y. Events are read once, into one row for each pair of countries.
     """
-    events = load_events(spark, root, start, end).select("actor1_country", "actor2_country")
-    nodes = events.select(F.col("actor1_country").alias("id")).unionByName(
-        events.select(F.col("actor2_country").alias("id"))).where(F.col("id").isNotNull())
-    edges = events.where(
-        F.col("actor1_country").isNotNull() & F.col("actor2_country").isNotNull()
-        & (F.col("actor1_country") != F.col("actor2_country"))
-    ).groupBy(F.col("actor1_country").alias("src"), F.col("actor2_country").alias("dst")).agg(
-        F.count(F.lit(1)).cast("double").alias("weight"))
+    pairs = cut_lineage(load_events(spark, root, start, end).groupBy(
+        F.col("actor1_country").alias("src"), F.col("actor2_country").alias("dst")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")))
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("id")).where("id IS NOT NULL")
+    edges = pairs.where("src != dst")
     ranks = pagerank(nodes, edges, damping=damping)
     return ranks.select(F.col("id").alias("country"), "rank")
 

@@ -125,6 +125,8 @@ def write_validated(checked: DataFrame, clean_uri: str, quarantine_uri: str) ->
     so both Parquet tables hold the rows as delivered; each replaces any
     earlier table at its location.
     """
+    checked = checked.persist()  # so that the feed is read once for both tables
     clean, quarantine = split_valid(checked)
     clean.write.mode("overwrite").parquet(clean_uri)
     quarantine.write.mode("overwrite").parquet(quarantine_uri)
+    checked.unpersist()

@@ -19,7 +19,8 @@ tab-separated files, possibly in subfolders. A read over [start, end]:
   which is the form the landed tables store.
 
 Empty fields read as null. Spark's file listing skips names starting with
-``_`` or ``.`` (in-progress and hidden files), and so does this reader.
+``_`` or ``.`` (in-progress and hidden files), and so does this reader;
+``skipped_files`` counts them, and the command line reports the count.
 """
 
 from __future__ import annotations
@@ -175,6 +176,22 @@ def read_archive(spark: SparkSession, root: str, layout: FeedLayout,
     return bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
 
 
+def skipped_files(spark: SparkSession, root: str, layout: FeedLayout,
+                  start: str | dt.date, end: str | dt.date) -> int:
+    """How many files of the feed a read of [start, end] leaves out because their names start with ``_``.
+
+    Looks into the day folders and the folders right below them.
+    """
+    if as_date(start) > as_date(end):
+        return 0
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = f"{root.rstrip('/')}/{{{','.join(date_globs(start, end))}}}"
+    found = [fs.globStatus(path(f"{days}/{below}_*{layout.suffix}")) for below in ("", "*/")]
+    return sum(len(files) for files in found if files is not None)
+
+
 def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None,
              infer: bool = False) -> DataFrame:
     """Read a headered CSV folder: all text, a given schema (checked against the header),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsindex.sources.archive import read_archive
+from newsindex.sources.archive import read_archive, skipped_files
 from newsindex.sources.layouts import FeedLayout
 from newsindex.sources.tables import read_feed
 
@@ -27,6 +27,10 @@ class TableSource:
     def read(self, layout: FeedLayout, start: str | dt.date, end: str | dt.date) -> DataFrame:
         return read_feed(self.spark, self.root, layout, start, end)
 
+    def skipped(self, layout: FeedLayout, start: str | dt.date, end: str | dt.date) -> int:
+        """Landed tables hold the rows of every file."""
+        return 0
+
 
 @dataclass(frozen=True)
 class ArchiveSource:
@@ -45,3 +49,7 @@ class ArchiveSource:
 
     def read(self, layout: FeedLayout, start: str | dt.date, end: str | dt.date) -> DataFrame:
         return read_archive(self.spark, self.root_of(layout), layout, start, end)
+
+    def skipped(self, layout: FeedLayout, start: str | dt.date, end: str | dt.date) -> int:
+        """Files in the range that Spark can't read, for their names start with ``_``."""
+        return skipped_files(self.spark, self.root_of(layout), layout, start, end)

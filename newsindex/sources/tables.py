@@ -61,6 +61,8 @@ def in_range(path: str | Column, suffix: str, start: str | dt.date, end: str | d
 
 def table_path(root: str, table: str) -> str:
     """Location of a table below a tables root."""
+    if not isinstance(root, str):
+        raise ValueError(f"{table} can only be read whole from a folder of landed tables")
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
@@ -76,14 +78,18 @@ def range_condition(df: DataFrame, layout: FeedLayout, start: str | dt.date = DE
     On a landed table (one with ``file_date``, the folder date of each row's
     ``source_file``, as ``land`` writes it) this is a partition filter plus
     the suffix test: whole folders are skipped and no row's path is parsed.
-    Otherwise every row's path is checked. An empty range selects nothing.
+    Otherwise every row's path is checked, after plain bounds on it that let
+    Parquet skip row groups of other days. An empty range selects nothing.
     """
     if as_date(start) > as_date(end):
         return F.lit(False)
     if "file_date" in df.columns:
         lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
         return F.col("file_date").between(lo, hi) & F.col("source_file").endswith(layout.suffix)
-    return in_range("source_file", layout.suffix, start, end)
+    after = (as_date(end) + dt.timedelta(days=1)).strftime("%Y/%m/%d")
+    path = F.col("source_file")
+    return ((path >= f"{layout.feed}/{as_date(start):%Y/%m/%d}/") & (path < f"{layout.feed}/{after}")
+            & in_range(path, layout.suffix, start, end))
 
 
 def select_in_range(df: DataFrame, layout: FeedLayout, start: str | dt.date = DEFAULT_START,
@@ -92,9 +98,14 @@ def select_in_range(df: DataFrame, layout: FeedLayout, start: str | dt.date = DE
     return df.where(range_condition(df, layout, start, end))
 
 
-def read_feed(spark: SparkSession, root: str, layout: FeedLayout,
+def read_feed(spark: SparkSession, root, layout: FeedLayout,
               start: str | dt.date = DEFAULT_START, end: str | dt.date = DEFAULT_END) -> DataFrame:
-    """In-range rows of a landed feed table, all columns as stored."""
+    """In-range rows of a feed, all columns as stored.
+
+    ``root`` is the folder of the landed tables, or a feed source that reads them itself.
+    """
+    if not isinstance(root, str):
+        return root.read(layout, start, end)
     return select_in_range(read_table(spark, root, layout.table), layout, start, end)
 
 

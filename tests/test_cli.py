@@ -57,3 +57,32 @@ def test_upsert_and_validate(spark, scratch_dir):
     checked = events_validation(spark, root)
     assert good.count() == checked.where("valid").count()
     assert bad.count() == checked.where("not valid").count()
+
+
+def test_extract_both_directions_from_raw_files(spark, scratch_dir):
+    from newsindex.plans.events import country_pair_extract
+
+    root = data_dir("sf0.01")
+    rows = spark.read.parquet(f"{root}/{EVENTS.table}.parquet").where(
+        "actor1_country IN ('CHN', 'USA') AND actor2_country IN ('CHN', 'USA')").toPandas()
+    write_archive(rows, scratch_dir, EVENTS)
+    for a, b in (("CHN", "USA"), ("USA", "CHN")):
+        out = os.path.join(scratch_dir, a + b)
+        assert main(["run", "country_pair_extract", "--archive", scratch_dir, "--start", "2020-01-01",
+                     "--end", "2023-12-31", "--a", a, "--b", b, "--out", out]) == 0
+        want = country_pair_extract(spark, root, "2020-01-01", "2023-12-31", a, b).where(
+            "NOT contains(source_file, '/_')")
+        got = read_csv(spark, out)
+        assert got.count() == want.count() > 0
+        assert got.select("event_id").exceptAll(want.selectExpr("string(event_id)")).isEmpty()
+
+
+def test_files_with_hidden_names_are_reported(scratch_dir, capsys):
+    # Event lines made up for this test.
+    for name in ("20210504000000", "_tmp_20210504001500", "sub/_tmp_20210504003000"):
+        path = os.path.join(scratch_dir, "events/2021/05/04", f"{name}.export.CSV")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("\t".join(["1"] * 58) + "\n")
+    assert main(["land", "--archive", scratch_dir, "--feed", "events", "--out", f"{scratch_dir}/out"]) == 0
+    assert '"rows": 1, "written": true, "skipped_files": 2' in capsys.readouterr().out

@@ -41,6 +41,12 @@ def test_bilateral_index_is_one_pruned_scan_with_pushed_filters(spark):
     assert "StringEndsWith(source_file,.export.CSV)" in text
 
 
+def test_a_date_range_bounds_the_paths_that_are_read(spark):
+    text = formatted(events.bilateral_index(spark, data_dir("sf0.01"), "2021-05-01", "2021-05-07"))
+    assert "GreaterThanOrEqual(source_file,events/2021/05/01/)" in text
+    assert "LessThan(source_file,events/2021/05/08)" in text
+
+
 def test_theme_index_pushes_the_theme_filter(spark):
     df = articles.theme_index(spark, data_dir("sf0.01"))
     text = formatted(df)
