@@ -4,7 +4,8 @@ Lines that many different documents of a host carry (menus, notices, footers) ar
 taken out, and a document that has little left is rejected. A line is counted
 once for each document signature, the smallest hash of the document's words,
 which copies of one text mostly share: a text that was copied a thousand times is
-one document to this count, and so its own lines don't become boilerplate.
+one document to this count, and so its own lines don't become boilerplate. A line
+whose texts mostly share signatures belongs to such a family and stays.
 """
 
 from __future__ import annotations
@@ -75,22 +76,23 @@ def measure_documents(documents: DataFrame, host: str = "source", max_documents:
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("signature"),
+        F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("signature"), F.xxhash64("text").alias("whole"),
         F.transform("lines", lambda x: let(_plain(x), lambda p: F.struct(
             F.xxhash64(p).alias("line"), (F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit(""))) + 1).alias("words")))).alias("lines")))
 
-    lines = measured.select("row", "host", "signature", F.explode("lines").alias("x")).select(
-        "row", "host", "signature", "x.line", "x.words")
-    # A family of copies shows as many rows with few signatures.
+    lines = measured.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.words")
+    # A family of near copies shows as many texts with few signatures; exact copies are one text,
+    # and so is a text that has the line several times.
+    texts = measured.select("host", "signature", "whole", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
     shared = cut_lineage(
-        lines.groupBy("host", "line", "signature").agg(F.count("*").alias("n"))
+        texts.groupBy("host", "line", "signature").agg(F.count("*").alias("n"))
         .groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("n").alias("n"))
         .where((F.col("documents") > max_documents) & (F.col("documents") * 2 > F.col("n")))
         .select(F.col("host").alias("at"), F.col("line").alias("shared")))
     lost = lines.join(shared, lines["host"].eqNullSafe(shared["at"]) & (lines["line"] == shared["shared"])).groupBy(
         "row").agg(F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines"))
     left = F.col("n_words") - F.col("n_shared_words")
-    return (measured.drop("lines", "signature", "host").join(lost, "row", "left")
+    return (measured.drop("lines", "signature", "whole", "host").join(lost, "row", "left")
             .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)).cast("long"))
             .withColumn("base_failed", (F.col("n_words") < least_words)
                         | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20))
