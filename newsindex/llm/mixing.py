@@ -1,12 +1,16 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every document gets a rate between 0 and ``most`` copies such that the words taken
-from each source meet its target, while the rates stay as close as they can, in
-relative entropy per word, to the rate of the mixture as a whole. The solution
-tilts the common odds of a copy exponentially by one multiplier for each source;
-the multipliers solve the convex dual, and Newton iterations find them for all
-sources side by side. Rates are then rounded to whole copies so that the sizes of
-the documents that get one more add up to what the source still lacks.
+from each source meet its target, while the rates of documents stay as close as they
+can, in relative entropy, to the rate of the mixture as a whole. The solution tilts
+the common odds of a copy exponentially by the document's size times a multiplier of
+its source. So few documents change their rate much: where a source has to shrink,
+long ones go first, and where it has to grow, they are the first to be repeated.
+
+The multipliers solve the convex dual. One pass over the documents adds up the words of
+each source by size, rounded down to steps of 4%; Newton iterations on these sums find the
+multipliers of all sources side by side. Rates are then rounded to whole copies so that the
+documents that get one more add up to what the source still lacks.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from newsindex.llm.texts import let, words
 from newsindex.session import cut_lineage
 
 _BUCKETS = 4096
+#: Steps of the size for each doubling.
+_STEPS = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -41,14 +47,53 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
             .select("source", "source_size", "target"))
 
 
-def _multiplier(size: Column, target: Column, odds: float, most: float, steps: int = 40) -> Column:
-    """Newton's method for the multiplier at which a source's tilted words meet its target."""
-    wanted = F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), target / (size * most)))
+def _multiplier(bins: Column, wanted: Column, odds: float, steps: int = 60) -> Column:
+    """The multiplier at which a source's tilted words are ``wanted``, by Newton's method.
 
-    def step(at: Column) -> Column:
-        rate = 1 / (1 + F.exp(-at) / odds)
-        return at - F.greatest(F.lit(-2.0), F.least(F.lit(2.0), (rate - wanted) / (rate * (1 - rate))))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), lambda at, _: let(at, step))
+    ``bins`` has the words and the rounded size of documents of like size. A step that
+    leaves the interval known to hold the solution is replaced by its middle.
+    """
+    def step(state: Column) -> Column:
+        at = state["at"]
+        sums = F.aggregate(bins, F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("slope")), lambda sums, x: let(
+            _tilted(at, x["near"], odds), lambda p: F.struct(
+                (sums["words"] + x["words"] * p).alias("words"),
+                (sums["slope"] + x["words"] * x["near"] * p * (1 - p)).alias("slope"))))
+
+        def moved(s: Column) -> Column:
+            low = F.when(s["words"] < wanted, at).otherwise(state["low"])
+            high = F.when(s["words"] < wanted, state["high"]).otherwise(at)
+            newton = at - F.try_divide(s["words"] - wanted, s["slope"])
+            return F.struct(F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2).alias("at"),
+                            low.alias("low"), high.alias("high"))
+        return let(sums, moved)
+
+    start = F.struct(F.lit(0.0).alias("at"), F.lit(-50.0).alias("low"), F.lit(50.0).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, lambda state, _: let(state, step))["at"]
+
+
+def _tilted(multiplier: Column, size: Column, odds: float) -> Column:
+    """Share of the most copies that a document gets."""
+    return 1 / (1 + F.exp(-multiplier * size) / odds)
+
+
+def _document_rates(sized: DataFrame, weights: tuple[float, ...], share: float, most: int) -> DataFrame:
+    """Copies wanted of documents by source and size: ``of, near_bin, source_size, target, words, rate``."""
+    bins = sized.groupBy("source", "bin").agg(F.sum("size").alias("words")).withColumn(
+        "near", F.pow(F.lit(2.0), F.col("bin") / _STEPS))
+    # A few hundred bins a source, whatever its number of documents.
+    sources = bins.groupBy("source").agg(F.sum("words").alias("source_size"), F.collect_list(
+        F.struct("bin", "words", "near")).alias("bins"))
+    targets = source_targets(sources.select("source", "source_size"), weights, share, most)
+    part = min(share / most, 1 - 1e-9)
+    odds = part / (1 - part)
+    solved = cut_lineage(sources.drop("source_size").withColumnRenamed("source", "of").join(
+        targets, F.col("source").eqNullSafe(F.col("of"))).drop("source").withColumn(
+        "multiplier", _multiplier(F.col("bins"), F.col("target") / most, odds)))
+    rate = F.when(F.col("x.bin") < 0, 0.0).when(F.col("target") >= F.col("source_size") * most, float(most)).otherwise(
+        most * _tilted(F.col("multiplier"), F.col("x.near"), odds))
+    return cut_lineage(solved.withColumn("x", F.explode("bins")).select(
+        "of", F.col("x.bin").alias("near_bin"), "source_size", "target", "x.words", rate.alias("rate")))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
@@ -60,49 +105,47 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
 
     There is one output row for each input row; rows with the same id and size are
     copied or left together only by chance of their order. Null and empty texts have
-    size 0 and no copies beyond their rate's whole part. Documents without a source
-    form one of their own, the last. The choice depends on the rows alone, so reruns
-    agree, but for equal rows, which are alike anyway. Other columns are ignored.
+    size 0 and no copies. Documents without a source form one of their own, the last.
+    The choice depends on the rows alone, so reruns agree, but for equal rows, which
+    are alike anyway. Other columns are ignored.
     """
     sized = cut_lineage(documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
-        .withColumn("draw", F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40))))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    odds = share / most / (1 - share / most)
-    size, target = F.col("source_size"), F.col("target")
-    rate = F.when(size == 0, 0.0).when(target >= size * most, float(most)).otherwise(
-        most / (1 + F.exp(-_multiplier(size, target, odds, most)) / odds))
-    sources = cut_lineage(targets.withColumn("rate", rate).withColumn("whole", F.floor(F.col("rate") + 1e-9))
-                          .withColumn("lacks", target - F.col("whole") * size)
-                          .withColumnRenamed("source", "of"))
-
-    # One more copy for the documents that a random order puts first: whole buckets of
-    # the order by their sums, then single documents in the bucket where the sum is met.
-    bucket = F.floor(F.col("draw") / ((1 << 40) // _BUCKETS))
+        .withColumn("bin", F.when(F.col("size") > 0, F.floor(F.log2("size") * _STEPS)).otherwise(-1)))
+    rates = _document_rates(sized, weights, share, most)
+    whole = F.floor(F.col("rate") + 1e-9)
+    part = F.col("rate") - F.col("whole")
+    draw = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40)) + 0.5) / (1 << 40)
     here = F.col("source").eqNullSafe(F.col("of"))
+    placed = cut_lineage(sized.join(rates.drop("words"), here & (F.col("bin") == F.col("near_bin"))).drop("of", "bin", "near_bin")
+                         .withColumn("whole", whole).withColumn("turn", F.when(part > 1e-9, draw / part)))
+    lacks = rates.groupBy("of").agg((F.first("target") - F.sum(F.col("words") * whole)).alias("lacks"))
+
+    # One more copy for the documents whose turn comes first; a random number over the part
+    # of a copy that is wanted gives each its chance. Whole buckets of turns are taken by
+    # their sums, then single documents in the bucket where the sum is met.
+    bucket = F.floor(F.least("turn", F.lit(4.0)) * (_BUCKETS // 4))
     by_bucket = Window.partitionBy("source").orderBy("bucket")
-    sums = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
-    edge = cut_lineage(sums.withColumn("upto", F.sum("words").over(by_bucket)).join(sources, here)
+    sums = placed.where("turn IS NOT NULL").groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
+    edge = cut_lineage(sums.withColumn("upto", F.sum("words").over(by_bucket)).join(lacks, here)
                        .where(F.col("upto") > F.col("lacks")).groupBy("of").agg(
-        F.min(F.struct("bucket", (F.col("upto") - F.col("words")).alias("before"))).alias("edge")))
-    placed = (sized.join(sources, here).drop("of")
-              .join(edge, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
-    within = Window.partitionBy("source").orderBy("draw", "doc_id", "row")
-    edge_rows = placed.where(bucket == F.col("edge.bucket")).withColumn(
+        F.first("lacks").alias("lacks"), F.min(F.struct("bucket", (F.col("upto") - F.col("words")).alias("before"))).alias("edge")))
+    turns = placed.join(edge, here, "left").drop("of")
+    within = Window.partitionBy("source").orderBy("turn", "doc_id", "row")
+    edge_rows = turns.where(bucket == F.col("edge.bucket")).withColumn(
         "upto", F.col("edge.before") + F.sum("size").over(within)).select("row", (F.col("upto") <= F.col("lacks")).alias("in_edge"))
-    chosen = cut_lineage(placed.join(edge_rows, "row", "left").withColumn(
-        "more", F.coalesce("in_edge", F.col("edge").isNull() | (bucket < F.col("edge.bucket"))).cast("int"))
-        .drop("edge", "in_edge", "draw"))
+    more = F.coalesce("in_edge", F.col("turn").isNotNull() & (F.col("edge").isNull() | (bucket < F.col("edge.bucket"))))
+    chosen = cut_lineage(turns.join(edge_rows, "row", "left").withColumn("copies", F.col("whole") + more.cast("long"))
+                         .drop("edge", "in_edge", "turn", "whole", "lacks"))
     for _ in range(2):  # the document that comes closest to what is still missing
-        gaps = chosen.groupBy("source").agg((F.first("lacks") - F.sum(F.col("more") * F.col("size"))).alias("gap"))
+        gaps = chosen.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
         gaps = gaps.withColumnRenamed("source", "of")
-        best = chosen.where("more = 0 AND size > 0").join(gaps, here).where("size < 2 * gap").groupBy("source").agg(
-            F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "doc_id", "row")).alias("best"))
+        best = chosen.where((F.col("copies") < most) & (F.col("size") > 0)).join(gaps, here).where("size < 2 * gap").groupBy(
+            "source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "doc_id", "row")).alias("best"))
         chosen = cut_lineage(chosen.join(best.select(F.col("best.row").alias("row"), F.lit(1).alias("add")), "row", "left")
-                             .withColumn("more", F.col("more") + F.coalesce("add", F.lit(0))).drop("add"))
-    copies = (F.col("whole") + F.when(F.col("size") > 0, F.col("more")).otherwise(0)).cast("long")
-    return chosen.select("doc_id", "size", "source", "source_size", "target", "rate", copies.alias("copies"),
-                         (F.col("size") * copies).alias("taken"))
+                             .withColumn("copies", F.col("copies") + F.coalesce("add", F.lit(0))).drop("add"))
+    return chosen.select("doc_id", "size", "source", "source_size", "target", "rate", "copies",
+                         (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:

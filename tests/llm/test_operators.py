@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -143,12 +144,28 @@ def test_mixture_meets_its_targets(spark):
     assert sum(r["target"] for r in got) == pytest.approx(1.5 * sum(r["size"] for r in got))
 
 
+def test_rates_tilt_with_size(spark):
+    # Log-odds of a copy are a line in the size; documents of one size have one rate.
+    rows = [(i, " ".join(["w"] * 2 ** (4 + i % 4)), f"s{i % 3}") for i in range(300)]
+    got = mix_sources(documents(spark, rows), weights=(3, 2, 1), share=1.0).collect()
+    for source in {r["source"] for r in got}:
+        rates = {(r["size"], round(r["rate"], 9)) for r in got if r["source"] == source}
+        assert len(rates) == 4
+        (a, x), (b, y), (c, z), _ = sorted((size, math.log(rate / (2 - rate))) for size, rate in rates)
+        assert (y - x) / (b - a) == pytest.approx((z - y) / (c - b), abs=1e-6)
+        assert sum(r["rate"] * r["size"] for r in got if r["source"] == source) == pytest.approx(
+            next(r["target"] for r in got if r["source"] == source))
+
+
 def test_lines_of_many_documents_are_taken_out(spark):
     rows = [(i, "\n".join([" ".join(prose(i, 30)), "All rights   reserved"]), "a") for i in range(30)]
     rows += [(100 + i, " ".join(prose(99, 40)), "a") for i in range(40)]  # copies aren't boilerplate
-    rows += [(200, "all rights reserved\n" * 1 + "few words", "a")]
+    rows += [(200, "all rights reserved\nfew words", "a")]
+    # Neither copies of a text with the line nor several of it in one text hide that many have it.
+    rows += [(300 + i, " ".join(prose(98, 40)) + "\nall rights reserved" * 3, "a") for i in range(90)]
     got = {r["doc_id"]: r for r in without_poor_documents(documents(spark, rows)).collect()}
-    assert set(got) == set(range(30)) | set(range(100, 140))
+    assert set(got) == set(range(30)) | set(range(100, 140)) | set(range(300, 390))
+    assert got[300]["text"] == " ".join(prose(98, 40))
     assert got[3]["text"] == " ".join(prose(3, 30)) and got[3]["n_chars"] == len(got[3]["text"])
 
 
