@@ -18,6 +18,7 @@ from newsindex.session import scratch_path
 from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START
 from newsindex.sources.sinks import upsert_partitions
 from newsindex.sources.tables import table_path
+from newsindex.streaming.series_stream import table_stream
 
 LINES_SCHEMA = "line_id long, delivery_id long, file_path string, line_number long, line string"
 _PARTS_SCHEMA = ("file_path string, delivery_id long, series string, day string, total decimal(38,12), "
@@ -66,12 +67,7 @@ def start_corrected_series(lines: DataFrame, out_uri: str, checkpoint_uri: str,
 
 def raw_line_stream(spark: SparkSession, uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw lines as their Parquet files arrive at ``uri``, a folder or a single file, of any age."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # As a pattern, since Spark takes a plain path for a folder and fails on a single file.
-    folder, name = uri.rstrip("/").rsplit("/", 1)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return table_stream(spark, uri, LINES_SCHEMA, max_files_per_trigger)
 
 
 def read_corrected_series(spark: SparkSession, out_uri: str) -> DataFrame:

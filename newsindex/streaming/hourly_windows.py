@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from newsindex.functions.columns import stamp_to_timestamp
-from newsindex.session import cut_lineage
+from newsindex.session import cut_lineage, scratch_path
 from newsindex.sources.archive import path_exists
 from newsindex.sources.layouts import EVENTS
 from newsindex.sources.sinks import upsert_partitions
-from newsindex.streaming.series_stream import feed_stream
+from newsindex.sources.tables import table_path
+from newsindex.streaming.series_stream import feed_stream, table_stream
 
 PAIRS_SCHEMA = StructType([
     StructField("window_start", TimestampType()),
@@ -85,10 +86,15 @@ def start_hourly_stream(spark: SparkSession, archive_root: str, out_uri: str, pa
                         checkpoint_uri: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start keeping hourly event windows over every file arriving below ``archive_root``."""
-    rows = feed_stream(spark, archive_root, EVENTS, None, None, max_files_per_trigger)
+    return keep_hourly(feed_stream(spark, archive_root, EVENTS, None, None, max_files_per_trigger),
+                       out_uri, pairs_uri, checkpoint_uri, available_now)
 
+
+def keep_hourly(rows: DataFrame, out_uri: str, pairs_uri: str, checkpoint_uri: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Start keeping hourly event windows over a stream of event ``rows``."""
     def merge(changed: DataFrame, batch_id: int) -> None:
-        merge_pairs(spark, changed, pairs_uri, out_uri)
+        merge_pairs(changed.sparkSession, changed, pairs_uri, out_uri)
 
     writer = (hourly_pairs(rows).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_uri)
@@ -101,3 +107,23 @@ def read_hourly_output(spark: SparkSession, out_uri: str) -> DataFrame:
     """The kept hourly windows: ``window_start, events, distinct_events``."""
     return spark.read.schema(HOURLY_SCHEMA).parquet(out_uri).select(
         "window_start", "events", "distinct_events")
+
+
+def hourly_event_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly windows after every file of the landed events has arrived, whatever its folder."""
+    base = scratch_path(spark, "stream-hourly")
+    keep_hourly(table_stream(spark, table_path(root, EVENTS.table)), f"{base}/hourly", f"{base}/pairs",
+                f"{base}/checkpoint").awaitTermination()
+    return read_hourly_output(spark, f"{base}/hourly")
+
+
+HOURLY_EVENT_WINDOWS_SQL = """
+WITH t AS (
+  SELECT event_id, CASE WHEN regexp_full_match(date_added, '[0-9]{14}')
+                        THEN try_strptime(date_added, '%Y%m%d%H%M%S') END AS ts
+  FROM news_events
+)
+SELECT date_trunc('hour', ts) AT TIME ZONE 'UTC' AS window_start, count(*) AS events,
+       count(DISTINCT event_id) AS distinct_events
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -27,6 +27,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from newsindex.functions.columns import day_key, primary_tone, to_number
 from newsindex.operators.selections import pair_condition
+from newsindex.session import scratch_path
 from newsindex.sources.archive import bind_fields, date_globs, qualify, relative_source_file
 from newsindex.sources.layouts import (
     ARTICLES,
@@ -37,6 +38,7 @@ from newsindex.sources.layouts import (
     FeedLayout,
 )
 from newsindex.sources.sinks import upsert_partitions
+from newsindex.sources.tables import select_in_range, table_path
 
 
 def feed_stream(spark: SparkSession, root: str, layout: FeedLayout,
@@ -67,6 +69,21 @@ def feed_stream(spark: SparkSession, root: str, layout: FeedLayout,
     return bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
 
 
+def table_stream(spark: SparkSession, uri: str, schema: StructType | str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming rows of a Parquet table, a folder or a single file, as its files arrive.
+
+    Each file is read once, by path and whatever its age, so the table must grow by new files.
+    Without ``schema`` the files that are there tell the columns.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(uri).schema).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # As a pattern, since Spark takes a plain path for a folder and fails on a single file.
+    folder, name = uri.rstrip("/").rsplit("/", 1)
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
 @dataclass(frozen=True)
 class StreamedSeries:
     """How one daily series is kept: its feed, per-day partials and final columns."""
@@ -145,6 +162,16 @@ def start_series_stream(spark: SparkSession, series: StreamedSeries, archive_roo
                         changed_days_only: bool = False) -> StreamingQuery:
     """Start keeping ``series`` over the archive at ``archive_root`` in the table ``out_uri``.
 
+    The files of [start, end] count; see ``keep_series`` for the rest.
+    """
+    return keep_series(feed_stream(spark, archive_root, series.layout, start, end, max_files_per_trigger),
+                       series, out_uri, checkpoint_uri, available_now, changed_days_only)
+
+
+def keep_series(rows: DataFrame, series: StreamedSeries, out_uri: str, checkpoint_uri: str,
+                available_now: bool = True, changed_days_only: bool = False) -> StreamingQuery:
+    """Start keeping ``series`` over a stream of feed ``rows`` in the table ``out_uri``.
+
     Progress and state live in ``checkpoint_uri`` (shared storage): a
     restarted query resumes after the last committed micro-batch. With
     ``available_now`` the query processes every file present and stops,
@@ -155,8 +182,6 @@ def start_series_stream(spark: SparkSession, series: StreamedSeries, archive_roo
     data volume. With ``changed_days_only`` a trigger rewrites just the days
     it changed, in a table partitioned by day.
     """
-    rows = feed_stream(spark, archive_root, series.layout, start, end, max_files_per_trigger)
-
     def write_all_days(result: DataFrame, batch_id: int) -> None:
         series.finish(result).repartition(1).write.mode("overwrite").parquet(out_uri)
 
@@ -174,3 +199,30 @@ def start_series_stream(spark: SparkSession, series: StreamedSeries, archive_roo
 def read_series_output(spark: SparkSession, series: StreamedSeries, out_uri: str) -> DataFrame:
     """The kept series, with ``day`` read as text."""
     return spark.read.schema(series.schema).parquet(out_uri).select(*series.schema.fieldNames())
+
+
+def _kept_over_table(spark: SparkSession, root: str, series: StreamedSeries) -> DataFrame:
+    base = scratch_path(spark, f"stream-{series.layout.feed}")
+    rows = select_in_range(table_stream(spark, table_path(root, series.layout.table)), series.layout)
+    keep_series(rows, series, f"{base}/series", f"{base}/checkpoint").awaitTermination()
+    return read_series_output(spark, series, f"{base}/series")
+
+
+def bilateral_index_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The bilateral score series after every file of the landed events has arrived."""
+    return _kept_over_table(spark, root, bilateral_stream())
+
+
+def confidence_index_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The mention confidence series after every file of the landed mentions has arrived."""
+    return _kept_over_table(spark, root, confidence_stream())
+
+
+def theme_index_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The theme tone series after every file of the landed article records has arrived."""
+    return _kept_over_table(spark, root, theme_stream())
+
+
+def volume_index_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The report volume series after every file of the landed article records has arrived."""
+    return _kept_over_table(spark, root, volume_stream())

@@ -10,22 +10,36 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from newsindex.functions.columns import day_key
+from newsindex.plans import articles, events, mentions
 from newsindex.plans.articles import theme_index, volume_index
 from newsindex.plans.events import bilateral_index
 from newsindex.sources.layouts import ARTICLES, EVENTS
-from newsindex.streaming.hourly_windows import read_hourly_output, start_hourly_stream
+from newsindex.streaming.hourly_windows import (
+    HOURLY_EVENT_WINDOWS_SQL,
+    hourly_event_windows,
+    read_hourly_output,
+    start_hourly_stream,
+)
 from newsindex.streaming.series_stream import (
+    bilateral_index_stream,
     bilateral_stream,
+    confidence_index_stream,
+    keep_series,
     read_series_output,
     start_series_stream,
+    table_stream,
+    theme_index_stream,
     theme_stream,
+    volume_index_stream,
     volume_stream,
 )
 from tests.archive_fixture import write_archive
 from tests.conftest import data_dir
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duck
 
 
 def _published(spark, layout):
@@ -122,3 +136,26 @@ def test_hourly_windows_equal_batch_counts(spark, scratch_dir):
     want["hour"] = want["hour"].dt.tz_localize(None)
     want = want.rename(columns={"hour": "window_start"})
     assert_same_rows(got, want)
+
+
+LANDED = {bilateral_index_stream: events.BILATERAL_INDEX_SQL, confidence_index_stream: mentions.CONFIDENCE_INDEX_SQL,
+          theme_index_stream: articles.THEME_INDEX_SQL, volume_index_stream: articles.VOLUME_INDEX_SQL,
+          hourly_event_windows: HOURLY_EVENT_WINDOWS_SQL}
+
+
+@pytest.mark.parametrize("job", LANDED, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_streams_over_landed_tables_equal_their_sql(spark, job, tables):
+    root = data_dir(tables)
+    assert_same_rows(job(spark, root).toPandas(), duck(root).execute(LANDED[job]).df())
+
+
+def test_landed_table_grows_while_the_stream_is_stopped(spark, scratch_dir):
+    table, out = os.path.join(scratch_dir, "articles"), os.path.join(scratch_dir, "out")
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/{ARTICLES.table}.parquet")
+    late = F.pmod(F.xxhash64("source_file"), F.lit(3)) == 0
+    for part in (~late, late):
+        rows.where(part).write.mode("append").parquet(table)
+        keep_series(table_stream(spark, table), volume_stream(), out, os.path.join(scratch_dir, "cp")).awaitTermination()
+    want = rows.groupBy(day_key("record_id").alias("day")).agg(F.count("*").alias("report_count"))
+    assert_same_rows(read_series_output(spark, volume_stream(), out).toPandas(), want.toPandas())
