@@ -169,6 +169,27 @@ def test_lines_of_many_documents_are_taken_out(spark):
     assert got[3]["text"] == " ".join(prose(3, 30)) and got[3]["n_chars"] == len(got[3]["text"])
 
 
+def test_lines_of_very_many_unrelated_texts_are_taken_out(spark):
+    # Texts over one small vocabulary, as on a large host; then texts that are menu by four fifths.
+    vocabulary, menu = prose(5, 300), [" ".join(prose(50 + i, 8)) for i in range(10)]
+    def own(i, n):
+        return " ".join(random.Random(i).choices(vocabulary, k=n))
+    rows = [(i, own(i, 60) + "\nall rights reserved", "a") for i in range(3000)]
+    rows += [(5000 + i, "\n".join([*menu, own(5000 + i, 20)]), "b") for i in range(100)]
+    got = {r["doc_id"]: r for r in measure_documents(documents(spark, rows)).collect()}
+    assert all(got[i]["n_shared_words"] == 3 for i in range(3000))
+    assert all(got[5000 + i]["n_shared_words"] == 80 for i in range(100))
+
+
+def test_lines_of_near_copies_stay(spark):
+    # Each copy has another word changed, in one of ten lines.
+    lines = [prose(70 + i, 30) for i in range(10)]
+    def copy(i):
+        return "\n".join(" ".join([*x[:i % 30], f"changed{i}", *x[i % 30 + 1:]] if k == i % 10 else x) for k, x in enumerate(lines))
+    got = measure_documents(documents(spark, [(i, copy(i), "a") for i in range(1000)]))
+    assert got.where("n_shared_words > 0 OR NOT kept").count() == 0
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark):
     draw = random.Random(1)
     rows = [(i, " ".join(w for _ in range(40) for w in draw.choice([("red", "apple"), ("blue", "sky"), ("old", "tree")])), "a")
