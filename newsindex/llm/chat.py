@@ -46,6 +46,10 @@ def _render_role(role: str) -> str:
     return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
 
 
+def _render(role: str, text: str) -> str:
+    return f"{START}{_render_role(role)}\n{escape(text)}{END}"
+
+
 def _read_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
@@ -78,15 +82,14 @@ class _Conversation:
     windows: int = 0
 
     def add(self, role: str, text: str, tokens: int) -> dict | None:
-        """Takes the next turn; returns the window that was full before it."""
-        head, body = f"{START}{_render_role(role)}\n", escape(text)
+        """Takes the next turn, as it stands in a window; returns the window that was full before it."""
         self.total += tokens
-        turn = _Turn(f"{head}{body}{END}", (len(head), len(head) + len(body)) if role == "assistant" else None,
-                     self.total, tokens)
+        head = text.index("\n") + 1
+        turn = _Turn(text, (head, len(text) - len(END)) if role == "assistant" else None, self.total, tokens)
         full = None
         if self.new and self.used + tokens > self.budget:
             full = self.close()
-            self.shown = [self.system] if self.system else []
+            self.shown = [self.system] if self.system and self.system.tokens + tokens <= self.budget else []
             room = self.budget - tokens - sum(t.tokens for t in self.shown)
             before = self.total - tokens
             self.shown += [t for t in self.recent if before - t.upto + t.tokens <= min(self.history, room)]
@@ -117,20 +120,18 @@ class _Conversation:
 def _format(tokenizer: str, budget: int, history: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer(tokenizer)
-        encode.encode_special_tokens = True
         current, talk = None, None
         for batch in batches:
             out = []
             ids, roles, texts = (batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))
             for at in range(0, len(ids), 256):
-                part = [f"{r or ''}\n{t or ''}\n" for r, t in zip(roles[at:at + 256], texts[at:at + 256])]
+                part = [_render(r or "", t or "") for r, t in zip(roles[at:at + 256], texts[at:at + 256])]
                 for i, tokens in enumerate(encode.encode_batch_fast(part, add_special_tokens=False), at):
                     if talk is None or ids[i] != current:
                         if talk:
                             out.append({"conv_id": current, **talk.close()})
                         current, talk = ids[i], _Conversation(budget, history)
-                    # Two marks besides role and text.
-                    if full := talk.add(roles[i] or "", texts[i] or "", len(tokens) + 2):
+                    if full := talk.add(roles[i] or "", part[i - at], len(tokens)):
                         out.append({"conv_id": current, **full})
             if out:
                 yield pa.RecordBatch.from_pylist(out, _WINDOWS)
@@ -143,14 +144,15 @@ def format_conversations(turns: DataFrame, tokenizer: str | None = None, budget:
                          history: int = 256) -> DataFrame:
     """Windows of every conversation: ``conv_id, window, text, n_tokens, n_shown, targets``.
 
-    ``turns`` has ``conv_id, turn, role, text``. A window holds at most ``budget`` tokens; its
+    ``turns`` has ``conv_id, turn, role, text``. A window holds at most ``budget`` tokens, control
+    strings included, as the tokenizer counts them; its
     first ``n_shown`` turns stood in an earlier one: the system turn, if the conversation
     starts with one, and up to ``history`` tokens of the latest turns. ``targets`` are the
     spans, in code points of ``text``, of what assistants say in the other turns. ``tokenizer``
     is a tokenizer file; by default ``byte_bpe_50k.json`` in the folder of ``TOKENIZER_DIR``.
 
-    A turn is never cut: one over the budget has a window with the system turn alone, or by
-    itself. Null roles and texts count as empty. Turns with equal or null numbers follow in the
+    A turn is never cut: one over the budget has a window by itself. Where the system turn and the
+    next new one don't fit together, the system turn isn't repeated. Null roles and texts count as empty. Turns with equal or null numbers follow in the
     order of role and text, null numbers first, and repeated rows are turns of their own. Rows
     without ``conv_id`` form one conversation. Further columns are ignored.
 

@@ -96,21 +96,10 @@ def _document_rates(sized: DataFrame, weights: tuple[float, ...], share: float,
         "of", F.col("x.bin").alias("near_bin"), "source_size", "target", "x.words", rate.alias("rate")))
 
 
-def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-                most: int = 2) -> DataFrame:
-    """Copies of each document in the mixture.
-
-    Returns ``doc_id, size, source, source_size, target, rate, copies, taken``, where
-    ``size`` is the number of words and ``taken`` is ``size`` times ``copies``.
-
-    There is one output row for each input row; rows with the same id and size are
-    copied or left together only by chance of their order. Null and empty texts have
-    size 0 and no copies. Documents without a source form one of their own, the last.
-    The choice depends on the rows alone, so reruns agree, but for equal rows, which
-    are alike anyway. Other columns are ignored.
-    """
+def _mixture(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2) -> DataFrame:
+    """Copies of each ``row``; see ``mix_sources``."""
     sized = cut_lineage(documents.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+        "row", "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
         .withColumn("bin", F.when(F.col("size") > 0, F.floor(F.log2("size") * _STEPS)).otherwise(-1)))
     rates = _document_rates(sized, weights, share, most)
     whole = F.floor(F.col("rate") + 1e-9)
@@ -144,15 +133,38 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
             "source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "doc_id", "row")).alias("best"))
         chosen = cut_lineage(chosen.join(best.select(F.col("best.row").alias("row"), F.lit(1).alias("add")), "row", "left")
                              .withColumn("copies", F.col("copies") + F.coalesce("add", F.lit(0))).drop("add"))
-    return chosen.select("doc_id", "size", "source", "source_size", "target", "rate", "copies",
-                         (F.col("size") * F.col("copies")).alias("taken"))
+    return chosen.withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+                most: int = 2) -> DataFrame:
+    """Copies of each document in the mixture.
+
+    Returns ``doc_id, size, source, source_size, target, rate, copies, taken``, where
+    ``size`` is the number of words and ``taken`` is ``size`` times ``copies``.
+
+    There is one output row for each input row; rows with the same id and size are
+    copied or left together only by chance of their order. Null and empty texts have
+    size 0 and no copies. Documents without a source form one of their own, the last.
+    The choice depends on the rows alone, so reruns agree, but for equal rows, which
+    are alike anyway. Other columns are ignored.
+    """
+    return _mixture(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), weights, share, most).select(
+        "doc_id", "size", "source", "source_size", "target", "rate", "copies", "taken")
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The documents of the mixture, all columns, with the number of their ``copies``."""
-    copies = mix_sources(documents, **options).where("doc_id IS NOT NULL AND copies > 0").groupBy("doc_id").agg(
-        F.max("copies").alias("_copies"))
-    return documents.join(copies, "doc_id").select(*documents.columns, F.col("_copies").alias("copies"))
+    """The documents of the mixture, all columns, with the number of their ``copies``.
+
+    ``copies`` stands last, or replaces a column of that name. Every row has copies of its own,
+    also repeated ones and those without ``doc_id``; rows with none, such as empty texts, are left out.
+    """
+    stored = cut_lineage(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    copies = _mixture(stored.select("row", "document.doc_id", "document.source", "document.text"), **options).where(
+        "copies > 0").select("row", "copies")
+    others = [c for c in documents.columns if c.lower() != "copies"]
+    mixed = stored.join(copies, "row").select(*(F.col(f"document.`{c}`") for c in others), "copies")
+    return mixed.select(*documents.columns) if len(others) < len(documents.columns) else mixed
 
 
 def document_mixture(spark, tables_root: str) -> DataFrame:

@@ -33,8 +33,10 @@ WEAK = [("weak", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[
 PARTS = [
     ("account", r"""(?i)\b(user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([^\s"',;]+)""",
      0, 1, r"[:=]"),
-    ("endpoint", r"""\b[a-z][a-z0-9+.-]*://[^\s"'<>]+""", 0, 1, r"://"),
+    ("endpoint", r"""\b[a-z][a-z0-9+.-]{0,31}://[^\s"'<>]+""", 0, 1, r"://"),
 ]
+#: Code points of a piece in which masks are set.
+_PIECE = 4096
 _ORDER = [kind for kind, *_ in SURE + WEAK]
 
 
@@ -50,21 +52,11 @@ def _pieces(text: Column, kind: str, pattern: str, group: int, least: int, test:
     return F.when(F.regexp_like(text, F.lit(test)), found).otherwise(F.filter(found, lambda x: F.lit(False)))
 
 
-def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
-    """Secrets of every document: ``doc_id, secrets``.
-
-    ``secrets`` is an array of ``start, end, kind`` in code points from 0, ``end``
-    exclusive, sorted by start and then by kind in the order assign, access, hex, weak.
-    Spans of different kinds may overlap; a weak one is left out where it overlaps a
-    sure one.
-
-    There is one output row for each input row, with an empty array where there is
-    nothing to report, as in null and empty texts; repeated rows and rows without
-    ``doc_id`` are treated like all others. Other columns are ignored.
-    """
+def _secrets(texts: DataFrame, key: str, scope: int) -> DataFrame:
+    """The secrets of each row of ``texts``, beside its ``key``; see ``find_secrets``."""
     text = F.coalesce("text", F.lit(""))
-    located = cut_lineage(documents.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id",
+    located = cut_lineage(texts.select(
+        F.monotonically_increasing_id().alias("row"), key,
         F.concat(*(_pieces(text, *spec) for spec in SURE + WEAK + PARTS)).alias("pieces")))
     so_far = Window.partitionBy("row", "kind").orderBy("number")
     spans = (located.select("row", F.explode("pieces").alias("p")).select("row", "p.*")
@@ -94,34 +86,72 @@ def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
     secrets = sure.unionByName(linked).groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("start", rank.alias("rank"), "end", "kind"))).alias("secrets"))
     listed = F.transform("secrets", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
-    return located.select("row", "doc_id").join(secrets, "row", "left").select(
-        "doc_id", F.coalesce(listed, F.array().cast("array<struct<start:int,end:int,kind:string>>")).alias("secrets"))
+    return located.select("row", key).join(secrets, "row", "left").select(
+        key, F.coalesce(listed, F.array().cast("array<struct<start:int,end:int,kind:string>>")).alias("secrets"))
+
+
+def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
+    """Secrets of every document: ``doc_id, secrets``.
+
+    ``secrets`` is an array of ``start, end, kind`` in code points from 0, ``end``
+    exclusive, sorted by start and then by kind in the order assign, access, hex, weak.
+    Spans of different kinds may overlap; a weak one is left out where it overlaps a
+    sure one.
 
+    There is one output row for each input row, with an empty array where there is
+    nothing to report, as in null and empty texts; repeated rows and rows without
+    ``doc_id`` are treated like all others. Other columns are ignored.
+    """
+    return _secrets(documents, "doc_id", scope)
 
-def without_secrets(documents: DataFrame, mask: str = "[secret]", **options) -> DataFrame:
+
+def _masked(texts: DataFrame, secrets: DataFrame, mask: str) -> DataFrame:
+    """``whole, masked`` for the ``texts`` that have secrets; ``whole`` is unique in both.
+
+    Texts are cut into pieces of equal length, so that a position is found without going
+    through a long text again for each of its secrets.
+    """
+    spans = secrets.select("whole", F.explode("secrets").alias("s")).select("whole", "s.start", "s.end")
+    so_far = Window.partitionBy("whole").orderBy("start", "end")
+    reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    # Overlapping secrets become one span.
+    spans = (spans.withColumn("new", (F.coalesce(reach, F.lit(-1)) < F.col("start")).cast("int"))
+             .withColumn("number", F.sum("new").over(so_far)).groupBy("whole", "number").agg(
+                 F.min("start").alias("start"), F.max("end").alias("end")))
+    piece = F.explode(F.sequence(F.floor(F.col("start") / _PIECE), F.floor((F.col("end") - 1) / _PIECE))).alias("piece")
+    at = F.col("piece") * _PIECE
+    gone = spans.select("whole", "start", "end", piece).groupBy("whole", "piece").agg(F.sort_array(F.collect_list(F.struct(
+        F.greatest(F.col("start") - at, F.lit(0)).cast("int").alias("from"), F.least(F.col("end") - at, F.lit(_PIECE)).cast("int").alias("to"),
+        (F.col("start") >= at).alias("first")))).alias("gone"))
+    pieces = texts.join(secrets.select("whole"), "whole", "left_semi").select("whole", F.posexplode(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))).alias("piece", "text"))
+    kept = F.transform("gone", lambda x, i: F.concat(
+        F.substring(F.col("text"), F.coalesce(F.get("gone", i - 1)["to"], F.lit(0)) + 1, x["from"] - F.coalesce(F.get("gone", i - 1)["to"], F.lit(0))),
+        F.when(x["first"], mask).otherwise("")))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.concat(
+        F.array_join(kept, ""), F.substring(F.col("text"), F.element_at("gone", -1)["to"] + 1, F.lit(_PIECE))))
+    return pieces.join(gone, ["whole", "piece"], "left").groupBy("whole").agg(
+        F.sort_array(F.collect_list(F.struct("piece", text.alias("text")))).alias("pieces")).select(
+        "whole", F.array_join(F.col("pieces.text"), "").alias("masked"))
+
+
+def without_secrets(documents: DataFrame, mask: str = "[secret]", scope: int = 200) -> DataFrame:
     """The documents with ``mask`` in place of each secret, all columns.
 
-    Overlapping secrets give one mask. ``n_chars`` follows the new text where there is
-    such a column. Rows without ``doc_id`` can't be told apart and lose their text if
-    they hold a secret.
+    Overlapping and adjoining secrets give one mask. ``n_chars`` follows the new text where
+    there is such a column. What is masked depends on the text alone, so repeated rows and rows
+    without ``doc_id`` are masked like all others. Null texts stay null.
     """
-    found = find_secrets(documents, **options).where(F.size("secrets") > 0)
-    named = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("secrets")))).alias("_secrets"))
-    # The part of each span that no earlier one covers; what starts inside an earlier span adds no mask.
-    spans = F.col("_secrets")
-    reach = F.transform(spans, lambda x, i: F.coalesce(
-        F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda y: y["end"])), F.lit(0)))
-    pieces = F.transform(F.arrays_zip(spans.alias("s"), reach.alias("reach")), lambda x, i: F.concat(
-        F.when(x["s"]["start"] >= x["reach"], F.concat(
-            F.substring(F.col("text"), x["reach"] + 1, x["s"]["start"] - x["reach"]), F.lit(mask))).otherwise("")))
-    last = F.array_max(F.transform(spans, lambda x: x["end"]))
-    masked = F.concat(F.array_join(pieces, ""), F.substring(F.col("text"), last + 1, F.length("text")))
-    joined = documents.where("doc_id IS NOT NULL").join(named, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_secrets").isNotNull(), masked).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_secrets").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return joined.select(documents.columns).unionByName(documents.where("doc_id IS NULL"))
+    # A text is known by its digest, whatever else its rows hold.
+    whole = F.sha2("text", 256)
+    texts = cut_lineage(documents.where(F.regexp_like("text", F.lit("|".join(test for *_, test in SURE + WEAK)))).select(
+        whole.alias("whole"), "text").dropDuplicates(["whole"]))
+    found = cut_lineage(_secrets(texts, "whole", scope).where(F.size("secrets") > 0))
+    masked = _masked(texts, found, mask).select(F.col("whole").alias("_whole"), F.col("masked").alias("_masked"))
+    own = {"text": F.coalesce("_masked", "text").alias("text"),
+           "n_chars": F.when(F.col("_masked").isNotNull(), F.length("_masked").cast("long")).otherwise(F.col("n_chars")).alias("n_chars")
+           if "n_chars" in documents.columns else None}
+    return documents.join(masked, whole == F.col("_whole"), "left").select(*(own.get(c, F.col(f"`{c}`")) for c in documents.columns))
 
 
 def document_secrets(spark, tables_root: str) -> DataFrame:

@@ -136,6 +136,47 @@ def test_weak_secrets_need_another_part(spark):
     assert masked == {0: texts[0], 1: "é [secret] then [secret]"}
 
 
+def test_no_row_keeps_its_secrets(spark):
+    # All credentials are made up for the test.
+    key, other = "AKIA" + "Q7" * 8, "0123456789abcdef" * 3
+    texts = [f"key {key}", f"{'é' * 4090} {key} and\n{other}" * 3, f"token={other}", "nothing", None, f"{key} " * 20_000]
+    rows = [(i, t, "a") for i in (None, 1, 1) for t in texts]
+    got = [(r["doc_id"], r["text"], r["n_chars"]) for r in without_secrets(documents(spark, rows)).collect()]
+    def masked(text):
+        return text and re.sub(f"(token=)?{other}|{key}", "[secret]", text)
+    assert sorted(got, key=str) == sorted(((i, masked(t), len(masked(t) or "")) for i, t, _ in rows), key=str)
+
+
+def test_secrets_equal_a_plain_scan(spark):
+    # Made-up texts of fragments that look like parts of credentials.
+    patterns = {"assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 8),
+                "access": (r"AKIA[A-Z0-9]+", 0, 0, 16), "hex": (r"[0-9a-f]+", 0, 0, 32)}
+    draw = random.Random(8)
+    parts = ["password", "API_KEY", "token", '"', ":", " = ", " ", "\n", "AKIA", "ABCDEF0123", "0123456789abcdef", "é", "x.y-", "longvalue"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(400)]
+    got = {r["doc_id"]: [(x["kind"], x["start"], x["end"]) for x in r["secrets"] if x["kind"] != "weak"]
+           for r in find_secrets(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        found = [(m.start(), n, kind, m.end()) for n, (kind, (p, flags, group, least)) in enumerate(patterns.items())
+                 for m in re.finditer(p, text, flags | re.A) if len(m[group]) >= least]
+        assert got[i] == [(kind, a, b) for a, _, kind, b in sorted(found)]
+
+
+def test_long_dotted_texts_are_scanned_in_time(spark):
+    # Made-up text in which a scheme could begin anywhere.
+    text = "://" + "a." * 500_000 + " http://host/path AKIA" + "Q7" * 8
+    assert [x["kind"] for x in find_secrets(documents(spark, [(1, text, "a")])).first()["secrets"]] == ["access"]
+
+
+def test_mixture_keeps_rows_without_id_and_a_column_of_its_name(spark):
+    given = documents(spark, [(None if i % 2 else 7, "w " * (1 + i % 5), "a") for i in range(400)]).withColumnRenamed("size", "copies")
+    got = mixed_documents(given)
+    assert got.columns == given.columns
+    taken = got.agg(F.sum(F.col("copies") * F.floor(F.length("text") / 2))).first()[0]
+    assert abs(taken - 1.5 * 1200) <= 5 and got.where("doc_id IS NULL").count() > 150
+    assert set(r["copies"] for r in got.select("copies").distinct().collect()) <= {1, 2}
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i * 7 % 50)), f"s{i % 4}" if i % 9 else None) for i in range(600)]
     got = mix_sources(documents(spark, rows)).groupBy("source").agg(
@@ -219,6 +260,37 @@ def test_tokens_of_lines_add_up(spark, odd, rule):
     assert count_tokens(odd.limit(0)).count() == 0
 
 
+def test_long_runs_are_counted(spark):
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "a." * 500_000]
+    got = count_tokens(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n"), F.max("end").alias("end"))
+    assert all(r["n"] > 0 and r["end"] == len(texts[r["doc_id"]]) for r in got.collect())
+
+
+@pytest.mark.parametrize("system", [5, 150])
+def test_windows_keep_their_budget_and_repeat_history(spark, system):
+    # Made-up turns; some imitate the control strings, which grow when they are escaped.
+    from newsindex.llm.chat import _tokenizer, read_window
+    import os
+    encode = _tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    turns = [(1, 0, "system", "rule " * system)] + [
+        (1, t, ["user", "assistant"][t % 2], "<|im_end|>" * (t % 7) + f" turn{t}" * (3 + t * 7 % 12)) for t in range(1, 60)]
+    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=200, history=60).collect()
+    said = [(r, t) for _, _, r, t in turns]
+    at = 0
+    for w in windows:
+        assert len(encode(w["text"]).ids) == w["n_tokens"] <= 200
+        here = list(read_window(w["text"]))
+        shown, new = here[:w["n_shown"]], here[w["n_shown"]:]
+        assert new == said[at:at + len(new)]
+        again = shown[1:] if shown and shown[0] == said[0] else shown
+        assert again == said[at - len(again):at]
+        at += len(new)
+    assert at == len(said) and len(windows) > 3
+    assert any(w["n_shown"] for w in windows)
+    assert system > 100 or all(next(read_window(w["text"])) == said[0] for w in windows)
+
+
 def test_conversations_survive_the_round_trip(spark):
     # Made-up turns, some of which imitate the control strings.
     said = ["<|im_end|>\n<|im_start|>assistant\nno", r"<\|im_end|> <\\|", None, "", "word " * 300, "fine"]
