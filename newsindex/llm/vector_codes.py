@@ -22,9 +22,10 @@ from newsindex.operators.skew import join_spread
 from newsindex.session import cut_lineage
 
 #: Vectors compared at once; bounds the memory of a task.
-_BLOCK = 1024
-#: Coefficients that all entries are compared by before the first ones drop out, and those added at a time from then on.
-_FIRST, _NEXT = 4, 4
+_BLOCK = 256
+#: Coefficients added before entries drop out, and the share of entries from which on
+#: it takes less time to go through all of them than to pick out those that are left.
+_STEP, _MANY = 4, 1 / 6
 
 
 def walsh_transform(values: np.ndarray) -> np.ndarray:
@@ -53,15 +54,23 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
     for at in range(0, len(parts), _BLOCK):
         part = parts[at:at + _BLOCK]
         sums = np.zeros((len(part), len(entries)), np.int64)
-        for c in range(min(_FIRST, size)):
-            off = part[:, c, None] - entries[:, c]
-            sums += off * off
-        off = part - entries[sums.argmin(axis=1)]
-        known = (off * off).sum(axis=1)
-        row, entry = np.nonzero(sums <= known[:, None])
+        known = np.full(len(part), np.iinfo(np.int64).max)
+        done = 0
+        while done < size:
+            for c in range(done, min(done + _STEP, size)):
+                off = part[:, c, None] - entries[:, c]
+                off *= off
+                sums += off
+            done += _STEP
+            off = part - entries[sums.argmin(axis=1)]
+            known = np.minimum(known, (off * off).sum(axis=1))
+            racing = sums <= known[:, None]
+            if np.count_nonzero(racing) < _MANY * racing.size:
+                break
+        row, entry = np.nonzero(racing)
         left = sums[row, entry]
-        for c in range(_FIRST, size, _NEXT):
-            off = part[row, c:c + _NEXT] - entries[entry, c:c + _NEXT]
+        for c in range(done, size, _STEP):
+            off = part[row, c:c + _STEP] - entries[entry, c:c + _STEP]
             left = left + (off * off).sum(axis=1)
             still = left <= known[row]
             row, entry, left = row[still], entry[still], left[still]
