@@ -18,15 +18,17 @@ tab-separated files, possibly in subfolders. A read over [start, end]:
 - adds ``source_file``, the path relative to the archive's parent folder,
   which is the form the landed tables store.
 
-Empty fields read as null. Spark's file listing skips names starting with
-``_`` or ``.`` (in-progress and hidden files), and so does this reader;
-``skipped_files`` counts them, and the command line reports the count.
+Empty fields read as null. Spark's file listing leaves out names starting with
+``_`` or ``.`` (uploads in progress, as a rule). Their rows belong to the feed all
+the same, so these files are read under other names, which a view file system of
+Hadoop gives them for the length of the read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,27 +171,55 @@ def read_archive(spark: SparkSession, root: str, layout: FeedLayout,
         lines = (spark.read.option("recursiveFileLookup", "true")
                  .option("pathGlobFilter", f"*{layout.suffix}")
                  .text(pattern))
+        rows = bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return empty_feed(spark, layout)
-        raise
-    return bind_fields(lines, layout, relative_source_file(root, qualify(spark, root)))
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        rows = empty_feed(spark, layout)
+    hidden = hidden_files(spark, root, layout, start, end)
+    return rows.unionByName(bind_fields(_hidden_lines(spark, hidden), layout, F.col("source_file"))) if hidden else rows
 
 
-def skipped_files(spark: SparkSession, root: str, layout: FeedLayout,
-                  start: str | dt.date, end: str | dt.date) -> int:
-    """How many files of the feed a read of [start, end] leaves out because their names start with ``_``.
+def hidden_files(spark: SparkSession, root: str, layout: FeedLayout,
+                 start: str | dt.date, end: str | dt.date) -> dict[str, str]:
+    """Files of the feed in [start, end] that Spark's listing leaves out.
 
-    Looks into the day folders and the folders right below them.
+    Gives their ``source_file`` by URI. These are files in the day folders, at any depth,
+    that have a name starting with ``_`` or ``.`` or lie in a folder with such a name.
     """
     if as_date(start) > as_date(end):
-        return 0
+        return {}
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    base = path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    days = f"{root.rstrip('/')}/{{{','.join(date_globs(start, end))}}}"
-    found = [fs.globStatus(path(f"{days}/{below}_*{layout.suffix}")) for below in ("", "*/")]
-    return sum(len(files) for files in found if files is not None)
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parent = qualify(spark, root).rstrip("/").rpartition("/")[0]
+    found, folder = {}, f"{root.rstrip('/')}/{{{','.join(date_globs(start, end))}}}"
+    while True:
+        for status in fs.globStatus(path(f"{folder}/[_.]*")) or []:
+            files = fs.listFiles(status.getPath(), True)  # of a file, the file itself
+            while files.hasNext():
+                uri = files.next().getPath().toString()
+                if uri.endswith(layout.suffix):
+                    found[uri] = uri[len(parent) + 1:]
+        folder += "/*"
+        if not fs.globStatus(path(f"{folder}/*")):  # nothing lies deeper
+            return found
+
+
+def _hidden_lines(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """``value, source_file`` of files that Spark's listing leaves out.
+
+    Each gets a number for a name in a view file system that exists for this read only, so
+    tasks read the files where they are.
+    """
+    view = f"hidden-{uuid.uuid4().hex}"
+    reader = spark.read
+    for number, uri in enumerate(files):
+        reader = reader.option(f"fs.viewfs.mounttable.{view}.link./{number}", uri)
+    names = spark.createDataFrame([(f"viewfs://{view}/{n}", name) for n, name in enumerate(files.values())],
+                                  "file string, source_file string")
+    lines = reader.text([f"viewfs://{view}/{n}" for n in range(len(files))]).select(
+        "value", F.col("_metadata.file_path").alias("file"))
+    return lines.join(F.broadcast(names), "file").select("value", "source_file")
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None,

@@ -128,18 +128,19 @@ def test_fixed_layout_rejects_other_widths(spark, scratch_dir):
 
 
 def test_archive_round_trip_of_the_tables(spark, scratch_dir):
-    """Tables written out as archives read back as the same rows (hidden files aside)."""
-    root_tables = data_dir("sf0.001")
+    """Tables written out as archives read back as the same rows, also those of files with hidden names."""
+    root_tables, hidden = data_dir("sf0.001"), 0
     for layout in (EVENTS, MENTIONS, ARTICLES):
         rows = spark.read.parquet(f"{root_tables}/{layout.table}.parquet").toPandas()
         root = write_archive(rows, scratch_dir, layout)
         got = read_archive(spark, root, layout, "2019-06-30", "2024-06-30")
-        want = read_feed(spark, root_tables, layout).where(
-            ~F.col("source_file").rlike("/_[^/]*$"))
+        want = read_feed(spark, root_tables, layout)
+        hidden += want.where(F.col("source_file").contains("/_")).count()
         want = want.select(*[F.nullif(F.col(c), F.lit("")).alias(c)
                              if dict(want.dtypes)[c] == "string" else F.col(c)
                              for c in want.columns])
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert hidden > 0
 
 
 def test_csv_sink_replaces_output_and_keeps_commas(spark, scratch_dir):

@@ -77,12 +77,12 @@ def test_extract_both_directions_from_raw_files(spark, scratch_dir):
         assert got.select("event_id").exceptAll(want.selectExpr("string(event_id)")).isEmpty()
 
 
-def test_files_with_hidden_names_are_reported(scratch_dir, capsys):
+def test_files_with_hidden_names_are_landed(scratch_dir, capsys):
     # Event lines made up for this test.
-    for name in ("20210504000000", "_tmp_20210504001500", "sub/_tmp_20210504003000"):
+    for name in ("20210504000000", "_tmp_20210504001500", "sub/_tmp_20210504003000", "a/b/.20210504004500", "_late/c/20210504010000"):
         path = os.path.join(scratch_dir, "events/2021/05/04", f"{name}.export.CSV")
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as out:
             out.write("\t".join(["1"] * 58) + "\n")
     assert main(["land", "--archive", scratch_dir, "--feed", "events", "--out", f"{scratch_dir}/out"]) == 0
-    assert '"rows": 1, "written": true, "skipped_files": 2' in capsys.readouterr().out
+    assert '"rows": 5, "written": true' in capsys.readouterr().out
