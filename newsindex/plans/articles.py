@@ -306,16 +306,18 @@ FROM w a LEFT JOIN w b ON a.theme = b.theme AND b.week = a.week - INTERVAL 7 DAY
 """
 
 
+def location_countries() -> Column:
+    """The different countries named in a record's locations."""
+    blocks = tokens("locations", ";")
+    countries = F.transform(blocks, lambda block: F.split_part(block, F.lit("#"), F.lit(3)))
+    return F.array_distinct(F.filter(countries, lambda c: c != ""))
+
+
 def location_country_volume(spark: SparkSession, root: str, start: str = DEFAULT_START,
                             end: str = DEFAULT_END) -> DataFrame:
     """Per record day and country named in the record's locations: records naming it."""
-    articles = load_articles(spark, root, start, end)
-    blocks = tokens("locations", ";")
-    countries = F.filter(
-        F.transform(blocks, lambda blk: F.split_part(blk, F.lit("#"), F.lit(3))),
-        lambda c: c != "")
-    exploded = articles.select(day_key("record_id").alias("day"),
-                               F.explode(F.array_distinct(countries)).alias("country"))
+    exploded = load_articles(spark, root, start, end).select(
+        day_key("record_id").alias("day"), F.explode(location_countries()).alias("country"))
     return exploded.groupBy("day", "country").agg(F.count(F.lit(1)).alias("records"))
 
 

@@ -183,14 +183,15 @@ def mention_lag_histogram(spark: SparkSession, root: str, start: str = DEFAULT_S
         .groupBy("lag_hours").agg(F.count(F.lit(1)).alias("mentions"))
 
 
-def _stamp_sql(c: str) -> str:
+def stamp_sql(c: str) -> str:
+    """SQL: fourteen digits forming a valid date-time."""
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{14}}') "
             f"THEN try_strptime({c}, '%Y%m%d%H%M%S') END")
 
 
 MENTION_LAG_HISTOGRAM_SQL = f"""
 WITH t AS (
-  SELECT epoch({_stamp_sql('mention_time')}) - epoch({_stamp_sql('event_time')}) AS secs
+  SELECT epoch({stamp_sql('mention_time')}) - epoch({stamp_sql('event_time')}) AS secs
   FROM event_mentions WHERE {MENTIONS_IN_RANGE}
 )
 SELECT CAST(floor(secs / 3600) AS BIGINT) AS lag_hours, count(*) AS mentions
@@ -218,9 +219,9 @@ def first_mention_lag(spark: SparkSession, root: str) -> DataFrame:
 FIRST_MENTION_LAG_SQL = f"""
 WITH e AS (
   SELECT event_id,
-         min(CASE WHEN {_stamp_sql('mention_time')} IS NOT NULL THEN mention_time END)
+         min(CASE WHEN {stamp_sql('mention_time')} IS NOT NULL THEN mention_time END)
            AS first_mention_time,
-         min({_stamp_sql('event_time')}) AS first_event_ts
+         min({stamp_sql('event_time')}) AS first_event_ts
   FROM event_mentions GROUP BY event_id
 )
 SELECT event_id, first_mention_time,

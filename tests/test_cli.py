@@ -70,8 +70,7 @@ def test_extract_both_directions_from_raw_files(spark, scratch_dir):
         out = os.path.join(scratch_dir, a + b)
         assert main(["run", "country_pair_extract", "--archive", scratch_dir, "--start", "2020-01-01",
                      "--end", "2023-12-31", "--a", a, "--b", b, "--out", out]) == 0
-        want = country_pair_extract(spark, root, "2020-01-01", "2023-12-31", a, b).where(
-            "NOT contains(source_file, '/_')")
+        want = country_pair_extract(spark, root, "2020-01-01", "2023-12-31", a, b)
         got = read_csv(spark, out)
         assert got.count() == want.count() > 0
         assert got.select("event_id").exceptAll(want.selectExpr("string(event_id)")).isEmpty()
