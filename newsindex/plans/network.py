@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsindex.functions.columns import to_number
+from newsindex.functions.columns import day_to_date, to_double, to_number
 from newsindex.operators.graph import connected_components, pagerank, star_edges
 from newsindex.operators.selections import with_theme
 from newsindex.operators.skew import join_spread
@@ -53,6 +55,69 @@ def story_clusters(spark: SparkSession, root: str, start: str = DEFAULT_START,
         F.col("id").alias("event_id"), F.col("component").alias("story_id"), "story_size")
 
 
+EARTH_KM = 6371.0
+
+
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Distance of two places given in degrees, on a sphere."""
+    half = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(
+        F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def _boxes(max_km: float) -> tuple[Column, int]:
+    """The box of space that holds a place, and how many boxes away a near place can be.
+
+    Space is cut, not the map, so the poles and the 180th meridian are like any other place.
+    Two places in one box are always near each other.
+    """
+    reach = 2 * EARTH_KM * math.sin(min(max_km / (2 * EARTH_KM), math.pi / 2))  # in a straight line
+    side = max(reach * 0.999 / math.sqrt(3), 1e-6)
+    lat, lon = F.radians("lat"), F.radians("lon")
+    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    box = F.struct(*(F.floor(axis * EARTH_KM / side).alias(name) for axis, name in zip(axes, "xyz")))
+    return box, math.ceil(reach / side)
+
+
+def conflict_outbreaks(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                       max_km: float = 50.0, max_days: int = 3) -> DataFrame:
+    """Outbreaks of material conflict: events near each other in place and time, directly or through others.
+
+    Events that fall into one box of space and one stretch of days are all near each other
+    and count as one group from the start. Only events of neighbouring groups are compared, each place and day
+    once, and only the links between groups are followed.
+    """
+    located = load_events(spark, root, start, end).where("quad_class = '4'").select(
+        "event_id", F.date_diff(day_to_date("event_day"), F.lit("1970-01-01")).alias("day"),
+        to_double("action_geo_lat").alias("lat"), to_double("action_geo_lon").alias("lon")).where(
+        "day IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180").dropDuplicates(["event_id"])
+    box, away = _boxes(max_km)
+    events = cut_lineage(located.withColumn("box", box).withColumn("days", F.floor(F.col("day") / (max_days + 1))))
+    group = ["box", "days"]
+    groups = cut_lineage(events.groupBy(*group).agg(F.min("event_id").alias("id")))
+    points = cut_lineage(events.select(*group, "lat", "lon", "day").distinct().join(groups, group))
+
+    # The earth has fewer than a million boxes of this size, however many events there are.
+    boxes = groups.select("box").distinct()
+    around = boxes
+    for axis in "xyz":
+        around = around.withColumn(axis, F.explode(F.sequence(F.lit(-away), F.lit(away))))
+    around = around.select(F.col("box").alias("from"), F.struct(
+        *((F.col(f"box.{axis}") + F.col(axis)).alias(axis) for axis in "xyz")).alias("box")).join(boxes, "box", "left_semi")
+    neighbours = groups.select("id", F.col("box").alias("from"), F.explode(F.array("days", F.col("days") + 1)).alias("days")).join(
+        around, "from").join(groups.withColumnRenamed("id", "other"), group).where("id != other").select("id", "other")
+    theirs = points.select(F.col("id").alias("other"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), F.col("day").alias("day_b"))
+    links = neighbours.join(points.select("id", "lat", "lon", "day"), "id").join(theirs, "other").where(
+        (F.abs(F.col("day") - F.col("day_b")) <= max_days)
+        & (great_circle_km(F.col("lat"), F.col("lon"), F.col("lat_b"), F.col("lon_b")) <= max_km)).select(
+        F.col("id").alias("src"), F.col("other").alias("dst")).distinct()
+    components = connected_components(groups.select("id"), links)
+    members = cut_lineage(events.select("event_id", *group).join(groups, group).join(components, "id"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("outbreak_size"))
+    # A group is named after its smallest event, so a component is too.
+    return join_spread(members, sizes, "component").select("event_id", F.col("component").alias("outbreak_id"), "outbreak_size")
+
+
 def theme_bilateral_index(spark: SparkSession, root: str, start: str = DEFAULT_START,
                           end: str = DEFAULT_END, t: str = "ENV") -> DataFrame:
     """Daily Goldstein mean of each country pair over the events that articles on theme ``t`` report on.

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from newsindex.operators.graph import connected_components, pagerank, star_edges
-from newsindex.plans.network import country_pagerank, story_clusters
+from newsindex.plans.events import load_events
+from newsindex.plans.network import conflict_outbreaks, country_pagerank, story_clusters
+from newsindex.sources.layouts import EVENTS
 from tests.conftest import data_dir
 
 
@@ -119,3 +121,40 @@ def test_country_pagerank_matches_power_iteration(spark):
     got = {r["country"]: r["rank"] for r in country_pagerank(spark, root).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[k] - want[k]) for k in nodes) < 1e-12
+
+
+def _outbreaks(rows, max_km=50.0, max_days=3):
+    """Smallest event reachable from each, by comparing all pairs."""
+    ids, lat, lon, day = (np.array(x) for x in zip(*rows))
+    a, b = np.radians(lat), np.radians(lon)
+    half = np.sin((a[:, None] - a) / 2) ** 2 + np.cos(a[:, None]) * np.cos(a) * np.sin((b[:, None] - b) / 2) ** 2
+    near = (2 * 6371 * np.arcsin(np.sqrt(np.minimum(half, 1))) <= max_km) & (abs(day[:, None] - day) <= max_days)
+    label = ids.copy()
+    while True:
+        least = np.where(near, label, ids.max()).min(axis=1)
+        if (least == label).all():
+            return {int(i): (int(x), int((label == x).sum())) for i, x in zip(ids, label)}
+        label = least
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_outbreaks_equal_all_pairs(spark, tables):
+    root = data_dir(tables)
+    rows = load_events(spark, root).where("quad_class = '4'").selectExpr(
+        "event_id", "try_cast(trim(action_geo_lat) AS double) lat", "try_cast(trim(action_geo_lon) AS double) lon",
+        "CASE WHEN event_day RLIKE '^[0-9]{8}$' THEN datediff(try_to_date(event_day, 'yyyyMMdd'), DATE '1970-01-01') END day").where(
+        "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND day IS NOT NULL").distinct().collect()
+    for km, days in ((50.0, 3), (400.0, 10)):
+        got = conflict_outbreaks(spark, root, max_km=km, max_days=days).collect()
+        assert {r["event_id"]: (r["outbreak_id"], r["outbreak_size"]) for r in got} == _outbreaks(rows, km, days)
+
+
+def test_outbreaks_reach_over_the_poles_and_the_date_line(spark, scratch_dir):
+    # Places made up for this test.
+    places = [(1, 10.0, 179.9), (2, 10.0, -179.9), (3, 89.9, 0.0), (4, 89.9, 180.0), (5, -89.95, 20.0), (6, -89.95, -100.0), (7, 10.0, 0.0)]
+    columns = {c: None for c in EVENTS.columns} | {"quad_class": "4", "event_day": "20210504", "source_file": "events/2021/05/04/1.export.CSV"}
+    schema = ", ".join(f"{c} {'long' if c == 'event_id' else 'string'}" for c in columns)
+    spark.createDataFrame([tuple((columns | {"event_id": i, "action_geo_lat": str(a), "action_geo_lon": str(b)}).values())
+                           for i, a, b in places], schema).write.parquet(f"{scratch_dir}/news_events.parquet")
+    got = {r["event_id"]: r["outbreak_id"] for r in conflict_outbreaks(spark, scratch_dir).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7}
