@@ -1,13 +1,12 @@
 """Event rows per hour of batch time, kept current as event files arrive.
 
 Per hour window the job keeps the row count and the number of distinct
-event ids. Distinct counts do not compose across micro-batches, so the
-stream keeps, in Spark's checkpointed state store, the cumulative row count
-of every (hour, event id) pair. Each micro-batch hands the changed pairs to
-``foreachBatch``, which merges them into a pairs table partitioned by day
-and recomputes only the touched days of the hourly output; both writes use
-dynamic partition overwrite with cumulative counts, so replaying a batch
-changes nothing. No row is dropped for lateness: there is no watermark.
+event ids. Distinct counts do not compose across micro-batches, so each
+micro-batch stores how often it saw every (hour, event id) pair, under its own
+number and by day. Then it computes the hourly output of the days it touched
+again, from the pairs of all micro-batches. A stop at any moment loses nothing: the
+micro-batch is run again, replaces its own pairs and writes the same days. No row is
+dropped for lateness: there is no watermark, nor any state besides the pairs.
 """
 
 from __future__ import annotations
@@ -18,19 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from newsindex.functions.columns import stamp_to_timestamp
-from newsindex.session import cut_lineage, scratch_path
-from newsindex.sources.archive import path_exists
+from newsindex.session import scratch_path
 from newsindex.sources.layouts import EVENTS
 from newsindex.sources.sinks import upsert_partitions
 from newsindex.sources.tables import table_path
 from newsindex.streaming.series_stream import feed_stream, table_stream
 
-PAIRS_SCHEMA = StructType([
-    StructField("window_start", TimestampType()),
-    StructField("event_id", LongType()),
-    StructField("rows", LongType()),
-    StructField("day_no", LongType()),
-])
+PAIRS_SCHEMA = "window_start timestamp, event_id long, rows long, batch long, day_no long"
 
 HOURLY_SCHEMA = StructType([
     StructField("window_start", TimestampType()),
@@ -41,45 +34,28 @@ HOURLY_SCHEMA = StructType([
 
 
 def hourly_pairs(rows: DataFrame) -> DataFrame:
-    """Cumulative row count per (hour window of ``date_added``, event id)."""
+    """Row count per (hour window of ``date_added``, event id), with the number of the window's day."""
     ts = stamp_to_timestamp("date_added")
-    return rows.where(ts.isNotNull()).groupBy(
-        F.window(ts, "1 hour").start.alias("window_start"), "event_id").agg(
-        F.count(F.lit(1)).alias("rows"))
-
-
-def _day_no(ts: str) -> F.Column:
-    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("bigint")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * 3600)
+    return rows.where(ts.isNotNull()).groupBy(hour.alias("window_start"), "event_id").agg(
+        F.count(F.lit(1)).alias("rows")).withColumn(
+        "day_no", F.floor(F.unix_seconds("window_start") / F.lit(86400)).cast("bigint"))
 
 
-def merge_pairs(spark: SparkSession, changed: DataFrame, pairs_uri: str,
-                out_uri: str) -> None:
-    """Merge changed (hour, event id) counts into the pairs table and refresh touched days.
+def absorb_rows(rows: DataFrame, batch_id: int, pairs_uri: str, out_uri: str) -> None:
+    """Store the pairs of a micro-batch and write the days it touched again.
 
-    Only the partitions of the days the micro-batch touched are read and
-    rewritten: the touched day numbers (at most one per calendar day) become
-    a static partition filter on the pairs table.
+    The day numbers (at most one per calendar day) become a partition filter on the pairs.
     """
-    changed = changed.withColumn("day_no", _day_no("window_start")).persist()
-    try:
-        days = [r[0] for r in changed.select("day_no").distinct().collect()]
-        if not days:
-            return
-        if path_exists(spark, pairs_uri):
-            stored = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_uri)
-        else:
-            stored = spark.createDataFrame([], PAIRS_SCHEMA)
-        touched = stored.where(F.col("day_no").isin(days))
-        keys = ["day_no", "window_start", "event_id"]
-        merged = touched.join(changed.withColumnRenamed("rows", "fresh"), keys, "full").select(
-            *keys, F.coalesce("fresh", "rows").alias("rows"))
-        merged = cut_lineage(merged)
-        upsert_partitions(merged, pairs_uri, "day_no")
-        hourly = merged.groupBy("day_no", "window_start").agg(
+    spark, own = rows.sparkSession, f"{pairs_uri.rstrip('/')}/batch={batch_id}"
+    hourly_pairs(rows).hint("rebalance", "day_no").write.mode("overwrite").partitionBy("day_no").parquet(own)
+    pairs = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_uri)
+    days = [r[0] for r in pairs.where(F.col("batch") == batch_id).select("day_no").distinct().collect()]
+    if days:
+        hourly = pairs.where(F.col("day_no").isin(days)).groupBy("day_no", "window_start", "event_id").agg(
+            F.sum("rows").alias("rows")).groupBy("day_no", "window_start").agg(
             F.sum("rows").alias("events"), F.count(F.lit(1)).alias("distinct_events"))
         upsert_partitions(hourly, out_uri, "day_no")
-    finally:
-        changed.unpersist()
 
 
 def start_hourly_stream(spark: SparkSession, archive_root: str, out_uri: str, pairs_uri: str,
@@ -93,12 +69,10 @@ def start_hourly_stream(spark: SparkSession, archive_root: str, out_uri: str, pa
 def keep_hourly(rows: DataFrame, out_uri: str, pairs_uri: str, checkpoint_uri: str,
                 available_now: bool = True) -> StreamingQuery:
     """Start keeping hourly event windows over a stream of event ``rows``."""
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        merge_pairs(changed.sparkSession, changed, pairs_uri, out_uri)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        absorb_rows(batch, batch_id, pairs_uri, out_uri)
 
-    writer = (hourly_pairs(rows).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_uri)
-              .foreachBatch(merge))
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_uri).foreachBatch(absorb)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -18,12 +18,21 @@ from newsindex.plans import articles, events, mentions
 from newsindex.plans.articles import theme_index, volume_index
 from newsindex.plans.events import bilateral_index
 from newsindex.sources.layouts import ARTICLES, EVENTS
+from newsindex.sources.sinks import upsert_partitions
+from newsindex.streaming import hourly_windows
 from newsindex.streaming.hourly_windows import (
     HOURLY_EVENT_WINDOWS_SQL,
     hourly_event_windows,
+    keep_hourly,
     read_hourly_output,
     start_hourly_stream,
 )
+from newsindex.streaming.late_files import (
+    LATE_FILE_ALERTS_SQL,
+    keep_late_file_alerts,
+    late_file_alerts,
+    read_alerts,
+)
 from newsindex.streaming.series_stream import (
     bilateral_index_stream,
     bilateral_stream,
@@ -138,9 +147,35 @@ def test_hourly_windows_equal_batch_counts(spark, scratch_dir):
     assert_same_rows(got, want)
 
 
+def test_hourly_windows_survive_a_stop_during_the_write(spark, scratch_dir, monkeypatch):
+    """The first attempt at the second delivery ends before its output is complete."""
+    table, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "hourly")
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/{EVENTS.table}.parquet")
+    late = F.pmod(F.xxhash64("source_file"), F.lit(3)) == 0
+
+    def run():
+        keep_hourly(table_stream(spark, table), out, os.path.join(scratch_dir, "pairs"), os.path.join(scratch_dir, "cp")).awaitTermination()
+
+    def stopped(df, uri, partition_by):
+        upsert_partitions(df.limit(1), uri, partition_by)  # only some of what was to be written
+        raise RuntimeError("stopped")
+
+    rows.where(~late).write.mode("append").parquet(table)
+    run()
+    rows.where(late).unionByName(rows.where(~late).limit(50)).write.mode("append").parquet(table)
+    with monkeypatch.context() as patch:
+        patch.setattr(hourly_windows, "upsert_partitions", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    want = hourly_windows.hourly_pairs(spark.read.parquet(table)).groupBy("window_start").agg(
+        F.sum("rows").alias("events"), F.count("*").alias("distinct_events"))
+    assert_same_rows(read_hourly_output(spark, out).toPandas(), want.toPandas())
+
+
 LANDED = {bilateral_index_stream: events.BILATERAL_INDEX_SQL, confidence_index_stream: mentions.CONFIDENCE_INDEX_SQL,
           theme_index_stream: articles.THEME_INDEX_SQL, volume_index_stream: articles.VOLUME_INDEX_SQL,
-          hourly_event_windows: HOURLY_EVENT_WINDOWS_SQL}
+          hourly_event_windows: HOURLY_EVENT_WINDOWS_SQL, late_file_alerts: LATE_FILE_ALERTS_SQL}
 
 
 @pytest.mark.parametrize("job", LANDED, ids=lambda job: job.__name__)
@@ -159,3 +194,27 @@ def test_landed_table_grows_while_the_stream_is_stopped(spark, scratch_dir):
         keep_series(table_stream(spark, table), volume_stream(), out, os.path.join(scratch_dir, "cp")).awaitTermination()
     want = rows.groupBy(day_key("record_id").alias("day")).agg(F.count("*").alias("report_count"))
     assert_same_rows(read_series_output(spark, volume_stream(), out).toPandas(), want.toPandas())
+
+
+def test_alerts_are_raised_and_taken_back_as_listings_arrive(spark, scratch_dir):
+    # Listings made up for this test: a day with four files owed each hour, by each feed.
+    table, out = os.path.join(scratch_dir, "files"), os.path.join(scratch_dir, "alerts")
+
+    def arrive(*files):
+        rows = [(feed, f"{feed}/2021/05/04/{stamp}.{suffix}", stamp, listed) for feed, suffix, stamp, listed in files]
+        spark.createDataFrame(rows, "feed string, file_path string, file_stamp string, listed_at string").withColumn(
+            "listed_at", F.col("listed_at").cast("timestamp")).write.mode("append").parquet(table)
+        keep_late_file_alerts(table_stream(spark, table), out, os.path.join(scratch_dir, "cp"), "2021-05-04", "2021-05-04",
+                              allowance_hours=1).awaitTermination()
+        return {(r[0], r[1]): r[2] for r in read_alerts(spark, out).select(
+            "feed", F.date_format("batch_time", "HHmm"), F.date_format("arrived_at", "HHmm")).collect()}
+
+    events, gkg = ("events", "export.CSV"), ("gkg", "gkg.csv")
+    assert arrive((*events, "20210504000000", "2021-05-04 01:00:00")) == {}
+    # Another feed's file moves the clock on.
+    got = arrive((*gkg, "20210504001500", "2021-05-04 01:15:01"))
+    assert got == {("events", "0015"): None, ("mentions", "0000"): None, ("mentions", "0015"): None, ("gkg", "0000"): None,
+                   ("gkg", "0015"): "0115"}  # a second late
+    got = arrive((*events, "20210504001500", "2021-05-04 01:15:00"), (*gkg, "20210504000000", "2021-05-04 01:20:00"),
+                 ("gkg", "export.CSV", "20210504001500", "2021-05-04 01:20:00"))
+    assert got == {("mentions", "0000"): None, ("mentions", "0015"): None, ("gkg", "0000"): "0120", ("gkg", "0015"): "0115"}
