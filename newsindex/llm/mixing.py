@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from newsindex.llm.texts import let, words
 from newsindex.session import cut_lineage
 
-_BUCKETS = 4096
+#: Buckets of turns for each doubling. However far the edge lies, its bucket has few documents.
+_BUCKETS = 1024
 #: Steps of the size for each doubling.
 _STEPS = 16
 
@@ -113,7 +114,7 @@ def _mixture(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share
     # One more copy for the documents whose turn comes first; a random number over the part
     # of a copy that is wanted gives each its chance. Whole buckets of turns are taken by
     # their sums, then single documents in the bucket where the sum is met.
-    bucket = F.floor(F.least("turn", F.lit(4.0)) * (_BUCKETS // 4))
+    bucket = F.floor(F.log2("turn") * _BUCKETS)
     by_bucket = Window.partitionBy("source").orderBy("bucket")
     sums = placed.where("turn IS NOT NULL").groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
     edge = cut_lineage(sums.withColumn("upto", F.sum("words").over(by_bucket)).join(lacks, here)
