@@ -50,11 +50,22 @@ STAGES = [
 ]
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The corpus made from ``documents``, with the copies of each document."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """The corpus made from ``documents``, with the copies of each document.
+
+    What a stage wrote is removed once the next one has used it; the last one's stays.
+    """
+    docs, used = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for number, (_, stage) in enumerate(STAGES, 1):
         path = scratch_path(spark, f"corpus-stage-{number}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if used:
+            _remove(spark, used)
+        used = path
     return docs
