@@ -22,7 +22,7 @@ from newsindex.llm.texts import let, words
 from newsindex.session import cut_lineage
 
 #: Buckets of turns for each doubling. However far the edge lies, its bucket has few documents.
-_BUCKETS = 1024
+_BUCKETS = 256
 #: Steps of the size for each doubling.
 _STEPS = 16
 
