@@ -28,7 +28,7 @@ from newsindex.functions.columns import (
 from newsindex.operators.ranking import top_k
 from newsindex.operators.selections import project_articles, with_theme
 from newsindex.operators.series import report_count_series, tone_series
-from newsindex.plans.sqltext import in_range_sql, number_sql
+from newsindex.plans.sqltext import in_range_sql, number_sql, valid_day_sql
 from newsindex.sources.layouts import ARTICLES, DEFAULT_END, DEFAULT_START
 from newsindex.sources.tables import folder_date, read_feed
 
@@ -469,3 +469,61 @@ SELECT day, theme, count(*) AS records, count(component) AS report_count,
          / nullif(count({number_sql('component')}), 0) AS average_tone
 FROM t WHERE contains(theme, 'ENV') GROUP BY ALL
 """
+
+
+def theme_tone_drivers(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                       t: str = "ENV") -> DataFrame:
+    """Each month's move in the tone of theme ``t``, split by outlet into changed tone and a changed mix.
+
+    An outlet moves the mean by its own tone at its average share, and by its share at
+    the distance of its average tone from the mean. A month's effects add up to its move. Months
+    are left out if the one before has no rows.
+    """
+    kept = with_theme(load_articles(spark, root, start, end), t).where(valid_day(day_key("record_id"))).select(
+        month_key("record_id").alias("month"), "source_name", to_number(primary_tone("tone")).alias("number")).where("number IS NOT NULL")
+    outlets = kept.groupBy("month", "source_name").agg(F.count(F.lit(1)).alias("n"), F.sum("number").cast("double").alias("total"))
+    following = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("01")), "yyyyMMdd"), 1), "yyyyMM")
+    # Every row counts in its own month and as the past of the next one, so no month is joined with another.
+    now, past = F.struct("n", "total"), F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("total"))
+    moves = outlets.select("source_name", F.explode(F.array(
+        F.struct("month", now.alias("now"), past.alias("past")), F.struct(following.alias("month"), past.alias("now"), now.alias("past")))).alias("x"))
+
+    def sums(*keys: str) -> DataFrame:
+        return moves.groupBy("x.month", *keys).agg(*(F.sum(f"x.{when}.{what}").alias(f"{what}_{when}")
+                                                     for when in ("now", "past") for what in ("n", "total")))
+    # One row a month.
+    months = sums().where("n_now > 0 AND n_past > 0").select(
+        "month", F.col("n_now").alias("all_now"), F.col("n_past").alias("all_past"),
+        ((F.col("total_now") / F.col("n_now") + F.col("total_past") / F.col("n_past")) / 2).alias("usual"))
+    own_now, own_past = (F.try_divide(F.col(f"total_{when}"), F.col(f"n_{when}")) for when in ("now", "past"))
+    tone_now, tone_past = F.coalesce(own_now, own_past), F.coalesce(own_past, own_now)
+    share_now, share_past = F.col("n_now") / F.col("all_now"), F.col("n_past") / F.col("all_past")
+    return sums("source_name").join(F.broadcast(months), "month").select(
+        "month", "source_name", F.col("n_now").alias("records"), F.col("n_past").alias("previous_records"),
+        ((share_past + share_now) / 2 * (tone_now - tone_past)).alias("tone_effect"),
+        ((share_now - share_past) * ((tone_past + tone_now) / 2 - F.col("usual"))).alias("mix_effect"))
+
+
+THEME_TONE_DRIVERS_SQL = f"""
+WITH kept AS (
+  SELECT substr(record_id, 1, 6) AS month, source_name, {number_sql("split_part(tone, ',', 1)")} AS x
+  FROM article_records
+  WHERE {ARTICLES_IN_RANGE} AND contains(themes, 'ENV') AND {valid_day_sql('substr(record_id, 1, 8)')}
+), o AS (
+  SELECT month, source_name, count(*) AS n, CAST(sum(x) AS DOUBLE) / count(*) AS tone FROM kept WHERE x IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT month, count(*) AS n, CAST(sum(x) AS DOUBLE) / count(*) AS tone FROM kept WHERE x IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT b.month, a.month AS before, b.n AS n1, a.n AS n0, b.tone AS t1, a.tone AS t0 FROM m a JOIN m b
+    ON b.month = strftime(strptime(a.month || '01', '%Y%m%d') + INTERVAL 1 MONTH, '%Y%m')
+), named AS (
+  SELECT DISTINCT p.*, o.source_name FROM pairs p JOIN o ON o.month IN (p.month, p.before)
+), s AS (
+  SELECT d.*, coalesce(y.n, 0) AS r1, coalesce(z.n, 0) AS r0, coalesce(y.tone, z.tone) AS x1, coalesce(z.tone, y.tone) AS x0
+  FROM named d LEFT JOIN o y ON y.month = d.month AND y.source_name = d.source_name
+               LEFT JOIN o z ON z.month = d.before AND z.source_name = d.source_name
+)
+SELECT month, source_name, r1 AS records, r0 AS previous_records, (r0 / n0 + r1 / n1) / 2 * (x1 - x0) AS tone_effect,
+       (r1 / n1 - r0 / n0) * ((x0 + x1) / 2 - (t0 + t1) / 2) AS mix_effect
+FROM s
+"""
