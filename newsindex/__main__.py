@@ -24,9 +24,10 @@ from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START, FEEDS
 
 def _jobs() -> dict:
     from newsindex.plans import (articles, coverage, events, files, intake, mentions, models, network, panel,
-                                 patterns, quality)
+                                 patterns, quality, vintages)
     jobs = {}
-    for module in (events, mentions, articles, files, quality, panel, network, models, intake, coverage, patterns):
+    for module in (events, mentions, articles, files, quality, panel, network, models, intake, coverage, patterns,
+                   vintages):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

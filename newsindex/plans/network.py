@@ -1,4 +1,4 @@
-"""Network jobs: influence of countries, stories of linked events, and events by the theme of their articles."""
+"""Network jobs: influence of countries, stories of linked events, outlets that follow each other, reprints of one report."""
 
 from __future__ import annotations
 
@@ -7,13 +7,23 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsindex.functions.columns import day_to_date, to_double, to_number
+from newsindex.functions.columns import (
+    day_key,
+    day_to_date,
+    epoch_seconds,
+    primary_tone,
+    stamp_to_timestamp,
+    to_double,
+    to_number,
+    tokens,
+    valid_day,
+)
 from newsindex.operators.graph import connected_components, pagerank, star_edges
 from newsindex.operators.selections import with_theme
 from newsindex.operators.skew import join_spread
 from newsindex.plans.articles import ARTICLES_IN_RANGE, load_articles
 from newsindex.plans.events import EVENTS_IN_RANGE, load_events
-from newsindex.plans.mentions import MENTIONS_IN_RANGE, load_mentions
+from newsindex.plans.mentions import MENTIONS_IN_RANGE, load_mentions, stamp_sql
 from newsindex.plans.sqltext import mean_sql
 from newsindex.session import cut_lineage
 from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START
@@ -171,3 +181,95 @@ WITH links AS (
 SELECT m.*, d.documents FROM means m JOIN documents d
   ON m.day IS NOT DISTINCT FROM d.day AND m.country_a = d.country_a AND m.country_b = d.country_b
 """
+
+
+def outlet_follow_network(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                          window_hours: float = 24.0) -> DataFrame:
+    """Which web outlets report events after which others, within ``window_hours``.
+
+    An outlet reports an event when it first mentions it. Outlets of an event are paired once, and
+    each pair's sums are added up before they are shuffled, so a widely reported event
+    leaves no more than one row for each pair of outlets and task.
+    """
+    window = int(window_hours * 3600)
+    reports = load_mentions(spark, root, start, end).where("mention_type = '1'").select(
+        "event_id", "source_name", epoch_seconds(stamp_to_timestamp("mention_time")).alias("at")).where(
+        "at IS NOT NULL").groupBy("event_id", "source_name").agg(F.min("at").alias("at"))
+    others = reports.select("event_id", F.col("source_name").alias("other"), F.col("at").alias("other_at"))
+    gap = F.col("other_at") - F.col("at")
+    later, earlier = gap.between(1, window), gap.between(-window, -1)
+    pairs = reports.join(others, "event_id").where("source_name < other").groupBy("source_name", "other").agg(
+        F.count(F.lit(1)).alias("common"), F.count_if(later).alias("behind"), F.sum(F.when(later, gap)).alias("behind_by"),
+        F.count_if(earlier).alias("ahead"), F.sum(F.when(earlier, -gap)).alias("ahead_by"))
+
+    def follows(leader: str, follower: str, events: str, delay: str) -> Column:
+        return F.struct(F.col(leader).alias("leader"), F.col(follower).alias("follower"), F.col(events).alias("followed_events"),
+                        F.col("common").alias("common_events"),
+                        F.try_divide(F.col(delay) / 60, F.col(events)).alias("mean_delay_minutes"))
+
+    return pairs.select(F.inline(F.array(follows("source_name", "other", "behind", "behind_by"),
+                                         follows("other", "source_name", "ahead", "ahead_by")))).where("followed_events > 0")
+
+
+OUTLET_FOLLOW_NETWORK_SQL = f"""
+WITH reports AS (
+  SELECT event_id, source_name, min({stamp_sql('mention_time')}) AS at FROM event_mentions
+  WHERE {MENTIONS_IN_RANGE} AND mention_type = '1' AND {stamp_sql('mention_time')} IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT a.source_name AS leader, b.source_name AS follower, date_diff('second', a.at, b.at) AS delay
+  FROM reports a JOIN reports b ON a.event_id = b.event_id AND a.source_name <> b.source_name
+)
+SELECT leader, follower, count(*) FILTER (delay BETWEEN 1 AND 86400) AS followed_events, count(*) AS common_events,
+       avg(delay / 60) FILTER (delay BETWEEN 1 AND 86400) AS mean_delay_minutes
+FROM pairs GROUP BY ALL HAVING followed_events > 0
+"""
+
+
+def alike_profiles(profiles: DataFrame, similarity: float = 0.8, max_days: int = 3) -> DataFrame:
+    """Pairs of profiles at most ``max_days`` apart that share ``similarity`` of all their entries: ``src, dst``.
+
+    ``profiles`` has ``id``, ``date`` and ``entries`` (distinct, not empty) and should be a checkpoint.
+    Profiles this alike share one of their rarest entries, few enough that the others can't
+    make up for them, so only profiles with such an entry in common are compared.
+    """
+    held = profiles.select("id", F.explode("entries").alias("entry"))
+    rarity = held.groupBy("entry").agg(F.count(F.lit(1)).alias("n"))
+    size = F.size("ranked")
+    few = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
+    seeds = held.join(rarity, "entry").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "entry"))).alias("ranked")).select(
+        "id", F.explode(F.slice("ranked", F.lit(1), few)["entry"]).alias("entry"))
+    stretch = F.floor(F.date_diff("date", F.lit("1970-01-01")) / (max_days + 1))
+    seeds = seeds.join(profiles.select("id", "date", F.size("entries").alias("size")), "id").withColumn("stretch", stretch)
+    others = seeds.select("entry", F.explode(F.array("stretch", F.col("stretch") - 1)).alias("stretch"), F.col("id").alias("other"),
+                          F.col("date").alias("other_date"), F.col("size").alias("other_size"))
+    near = (F.abs(F.date_diff("date", "other_date")) <= max_days) & (
+        F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity)
+    pairs = seeds.join(others, ["entry", "stretch"]).where((F.col("id") != F.col("other")) & near).select(
+        F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")).distinct()
+    shared = F.size(F.array_intersect("entries", "other_entries"))
+    return (pairs.join(profiles.select(F.col("id").alias("src"), "entries"), "src")
+            .join(profiles.select(F.col("id").alias("dst"), F.col("entries").alias("other_entries")), "dst")
+            .where(shared / (F.size("entries") + F.size("other_entries") - shared) >= similarity).select("src", "dst"))
+
+
+def reprint_adjusted_theme_index(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                                 t: str = "ENV", similarity: float = 0.8, max_days: int = 3) -> DataFrame:
+    """Daily mean tone of reports on theme ``t``, where a report that many outlets reprint counts once.
+
+    Records are reprints of each other if their content profiles (``gcam``) are alike and they
+    appeared within ``max_days``, directly or through others. Records of one day with the
+    same profile are added up first, however many there are.
+    """
+    records = with_theme(load_articles(spark, root, start, end), t).dropDuplicates(["record_id"]).select(
+        "record_id", day_key("record_id").alias("day"), to_number(primary_tone("tone")).alias("tone"),
+        F.array_sort(F.array_distinct(tokens("gcam", ","))).alias("entries")).where(valid_day("day"))
+    alone = F.when(F.size("entries") == 0, F.col("record_id"))
+    profiles = cut_lineage(records.groupBy("day", "entries", alone.alias("alone")).agg(
+        F.min("record_id").alias("id"), F.count(F.lit(1)).alias("records"), F.sum("tone").alias("total"),
+        F.count("tone").alias("n")).withColumn("date", day_to_date("day")))
+    links = alike_profiles(profiles.where("alone IS NULL"), similarity, max_days)
+    reports = profiles.join(connected_components(profiles.select("id"), links), "id").groupBy("component").agg(
+        F.min("day").alias("day"), F.sum("records").alias("records"),
+        F.try_divide(F.sum("total").cast("double"), F.sum("n")).alias("tone"))
+    return reports.groupBy("day").agg(F.count(F.lit(1)).alias("reports"), F.sum("records").alias("records"),
+                                      F.avg("tone").alias("average_tone"))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from newsindex.plans import articles, coverage, events, files, intake, mentions, network, panel, patterns, quality
+from newsindex.plans import articles, coverage, events, files, intake, mentions, network, panel, patterns, quality, vintages
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
-MODULES = (events, mentions, articles, files, quality, panel, network, intake, coverage, patterns)
+MODULES = (events, mentions, articles, files, quality, panel, network, intake, coverage, patterns, vintages)
 
 
 def _cases():
