@@ -20,7 +20,7 @@ from newsindex.functions.columns import (
 )
 from newsindex.operators.graph import connected_components, pagerank, star_edges
 from newsindex.operators.selections import with_theme
-from newsindex.operators.skew import join_spread
+from newsindex.operators.skew import PARTS, join_spread
 from newsindex.plans.articles import ARTICLES_IN_RANGE, load_articles
 from newsindex.plans.events import EVENTS_IN_RANGE, load_events
 from newsindex.plans.mentions import MENTIONS_IN_RANGE, load_mentions, stamp_sql
@@ -225,31 +225,68 @@ FROM pairs GROUP BY ALL HAVING followed_events > 0
 """
 
 
+SKETCH_WORDS = 4
+
+
+def _sketch(entry: str) -> list[Column]:
+    """Aggregates that sum up a profile in ``SKETCH_WORDS`` * 64 bits, each set if an odd number of entries fall on it.
+
+    An entry that only one of two profiles has changes one bit, so their sketches never differ in more bits than
+    the profiles in entries.
+    """
+    place = F.pmod(F.xxhash64(entry), F.lit(64 * SKETCH_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    return [F.bit_xor(F.when(place.between(64 * word, 64 * word + 63), bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{word}")
+            for word in range(SKETCH_WORDS)]
+
+
+def possibly_alike(profiles: DataFrame, similarity: float = 0.8, max_days: int = 3) -> DataFrame:
+    """All pairs of profiles that ``alike_profiles`` finds, and few others: ``src, dst``.
+
+    Profiles this alike share one of their rarest entries, few enough that the others can't
+    make up for them, so only profiles with such an entry in common meet. Many that meet have little else in
+    common, and the busier the days, the more of them there are for each profile. Their sketches tell them apart
+    where they meet, so such pairs are never shuffled.
+    """
+    # Only entries that many profiles have need to be told from rare ones. There are fewer than PARTS of them for each
+    # entry of a mean profile, so they are broadcast, and a profile's entries stay in the task that unpacked them.
+    frequent = F.broadcast(profiles.select(F.explode("entries").alias("entry")).groupBy("entry").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") > profiles.count() / PARTS))
+    held = profiles.repartition("id").select("id", "date", F.explode("entries").alias("entry")).join(frequent, "entry", "left")
+    size, bits = F.size("ranked"), [f"bits_{word}" for word in range(SKETCH_WORDS)]
+    few = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
+    # A profile can miss fewer of its entries in one that is no smaller.
+    fewer = (size - F.ceil(size * (2 * similarity / (1 + similarity)) - 1e-9) + 1).cast("int")
+    ranked = cut_lineage(held.groupBy("id", "date").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "entry"))).alias("ranked"), *_sketch("entry")).select(
+        "id", "date", size.alias("size"), *bits, F.slice("ranked", F.lit(1), few)["entry"].alias("rarest"), fewer.alias("fewer"),
+        F.floor(F.date_diff("date", F.lit("1970-01-01")) / (max_days + 1)).alias("stretch")))
+    larger = ranked.select("id", "date", "size", *bits, "stretch", F.explode("rarest").alias("entry"))
+    smaller = ranked.select(*(F.col(name).alias(f"other_{name}") for name in ("id", "date", "size", *bits)), "stretch",
+                            F.explode(F.slice("rarest", F.lit(1), F.col("fewer"))).alias("entry")).withColumn(
+        "stretch", F.explode(F.array(F.col("stretch") - 1, "stretch", F.col("stretch") + 1)))
+    ordered = (F.col("other_size") < F.col("size")) | ((F.col("other_size") == F.col("size")) & (F.col("other_id") < F.col("id")))
+    near = (F.abs(F.date_diff("date", "other_date")) <= max_days) & (F.col("other_size") / F.col("size") >= similarity)
+    differing = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in bits), F.lit(0))
+    most = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    # Without the hint Spark may broadcast a side by the size it had before its entries were unpacked.
+    return larger.hint("merge").join(smaller, ["entry", "stretch"]).where(ordered & near & (differing <= most)).select(
+        F.least("id", "other_id").alias("src"), F.greatest("id", "other_id").alias("dst")).distinct()
+
+
 def alike_profiles(profiles: DataFrame, similarity: float = 0.8, max_days: int = 3) -> DataFrame:
     """Pairs of profiles at most ``max_days`` apart that share ``similarity`` of all their entries: ``src, dst``.
 
     ``profiles`` has ``id``, ``date`` and ``entries`` (distinct, not empty) and should be a checkpoint.
-    Profiles this alike share one of their rarest entries, few enough that the others can't
-    make up for them, so only profiles with such an entry in common are compared.
     """
-    held = profiles.select("id", F.explode("entries").alias("entry"))
-    rarity = held.groupBy("entry").agg(F.count(F.lit(1)).alias("n"))
-    size = F.size("ranked")
-    few = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
-    seeds = held.join(rarity, "entry").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "entry"))).alias("ranked")).select(
-        "id", F.explode(F.slice("ranked", F.lit(1), few)["entry"]).alias("entry"))
-    stretch = F.floor(F.date_diff("date", F.lit("1970-01-01")) / (max_days + 1))
-    seeds = seeds.join(profiles.select("id", "date", F.size("entries").alias("size")), "id").withColumn("stretch", stretch)
-    others = seeds.select("entry", F.explode(F.array("stretch", F.col("stretch") - 1)).alias("stretch"), F.col("id").alias("other"),
-                          F.col("date").alias("other_date"), F.col("size").alias("other_size"))
-    near = (F.abs(F.date_diff("date", "other_date")) <= max_days) & (
-        F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity)
-    pairs = seeds.join(others, ["entry", "stretch"]).where((F.col("id") != F.col("other")) & near).select(
-        F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")).distinct()
-    shared = F.size(F.array_intersect("entries", "other_entries"))
-    return (pairs.join(profiles.select(F.col("id").alias("src"), "entries"), "src")
-            .join(profiles.select(F.col("id").alias("dst"), F.col("entries").alias("other_entries")), "dst")
-            .where(shared / (F.size("entries") + F.size("other_entries") - shared) >= similarity).select("src", "dst"))
+    shared = F.size(F.array_intersect("src_entries", "dst_entries"))
+
+    def entries_of(end: str) -> DataFrame:
+        return profiles.select(F.col("id").alias(end), F.col("entries").alias(f"{end}_entries"))
+
+    return (possibly_alike(profiles, similarity, max_days)
+            .join(entries_of("src"), "src").join(entries_of("dst"), "dst")
+            .where(shared / (F.size("src_entries") + F.size("dst_entries") - shared) >= similarity).select("src", "dst"))
 
 
 def reprint_adjusted_theme_index(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from statistics import mean
 
 import pytest
 
-from newsindex.plans.network import reprint_adjusted_theme_index
+from newsindex.plans.network import alike_profiles, possibly_alike, reprint_adjusted_theme_index
 from tests.conftest import data_dir
 from tests.helpers import duck
 
@@ -77,3 +78,20 @@ def test_reprints_count_once(spark, scratch_dir):
     spark.createDataFrame(rows + rows[:2], "record_id string, tone string, gcam string, themes string, source_file string").write.parquet(
         f"{scratch_dir}/article_records.parquet")
     check(spark, scratch_dir, [r[:3] for r in rows])
+
+
+def test_only_like_profiles_become_pairs(spark):
+    """Made-up profiles of few different entries, so that most have some in common, each with changed copies."""
+    draw, profiles = random.Random(3), []
+    for size in range(5, 45):
+        base = draw.sample(range(120), size)
+        for _ in range(6):
+            kept = draw.sample(base, size - draw.randint(0, size // 8))
+            entries = {*kept, *draw.sample(range(120), draw.randint(0, size // 8))}
+            profiles.append((f"{len(profiles):03}", dt.date(2021, 1, draw.randint(1, 7)), sorted(f"c{e}:1" for e in entries)))
+    alike = {(i, j) for i, day, own in profiles for j, other_day, other in profiles
+             if i < j and abs((day - other_day).days) <= 3 and len({*own} & {*other}) / len({*own} | {*other}) >= 0.8}
+    table = spark.createDataFrame(profiles, "id string, date date, entries array<string>")
+    assert {tuple(r) for r in alike_profiles(table).collect()} == alike
+    possible = {tuple(r) for r in possibly_alike(table).collect()}
+    assert possible >= alike and len(possible) < 2 * len(alike)
