theme_itemsets: sets are counted where the records lie

Symptom: Ten times the records cost 13 times the task seconds a GB and 23 times the shuffled bytes.
Evidence: FP-growth sends each record's themes once to every partition that has one of them, so copies grow with the partitions. Over 80,402 records two stages took 49 task seconds to build and merge the trees.
Fix: Sets are counted size by size, each only if all its subsets are frequent. A task passes on one count for each set, and no longer holds trees of records.
Effect: at 1 GB of input CPU 1714 -> 165 s, shuffle 0.22 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.03 GB, longest task 107 -> 3 s, peak JVM execution memory of a task 251 -> 34 MB; at 6 GB of input CPU 17760 -> 276 s, shuffle 1.45 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 0.19 GB, longest task 502 -> 4 s, peak JVM execution memory of a task 689 -> 34 MB; with hot keys, at 1 GB of input CPU 1707 -> 201 s, shuffle 0.22 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.03 GB, longest task 107 -> 6 s, peak JVM execution memory of a task 251 -> 34 MB.

@@ -7,10 +7,13 @@ value a day, so each is small and is divided in one task, all series side by sid
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +24,51 @@ from newsindex.session import cut_lineage
 from newsindex.sources.layouts import DEFAULT_END, DEFAULT_START
 
 
+def larger_sets(found: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """All sets of one more member whose subsets are among ``found``, which are sorted tuples of one size."""
+    known = set(found)
+    joined = ((*a, b[-1]) for _, alike in groupby(sorted(known), key=lambda s: s[:-1]) for a, b in combinations(alike, 2))
+    return [s for s in joined if known.issuperset(combinations(s, len(s) - 1))]
+
+
+def count_sets(sets: list[tuple[int, ...]], themes: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow``: ``number, records`` of each of the ``sets``, one row a task, however many records it reads.
+
+    The one column read lists the themes of each record; sets hold positions in ``themes``.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, values = np.zeros(len(sets), np.int64), pa.array(themes, pa.string())
+        for batch in batches:
+            items = batch.column(0)
+            theme, record = pc.index_in(items.flatten(), value_set=values), pc.list_parent_indices(items)
+            held = np.zeros((len(themes), batch.num_rows), bool)
+            held[theme.drop_null().to_numpy(), record.filter(theme.is_valid()).to_numpy()] = True
+            records += [np.count_nonzero(held[list(s)].all(axis=0)) for s in sets]
+        yield pa.RecordBatch.from_pydict({"number": np.arange(len(sets)), "records": records})
+    return counted
+
+
 def theme_itemsets(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
                    min_percent: float = 5.0) -> DataFrame:
     """Topics: sets of three or more themes that ``min_percent`` percent of all records hold together.
 
-    FP-growth finds them in two passes, whatever the size of the sets. Subsets of a set are
-    listed too.
+    Sets are counted size by size, each only if all its subsets are frequent. Records stay where they
+    are: a task passes on one count for each set. How many sets there are depends on ``min_percent``,
+    not on the number of records. Subsets of a set are listed too.
     """
     records = cut_lineage(load_articles(spark, root, start, end).select(F.array_distinct(theme_tokens()).alias("items")))
-    n = records.count()
-    least = max(1, math.ceil(round(min_percent * n / 100, 9)))
-    # Half a record less, so that rounding can't raise the least number.
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(n, 1)).fit(records).freqItemsets
-    return found.where(F.size("items") >= 3).select(
-        F.array_join(F.array_sort("items"), ";").alias("themes"), F.size("items").alias("size"), F.col("freq").alias("records"))
+    least = max(1, math.ceil(round(min_percent * records.count() / 100, 9)))
+    themes = [row["theme"] for row in records.select(F.explode("items").alias("theme")).groupBy("theme").count().where(
+        F.col("count") >= least).orderBy("theme").collect()]
+    topics, sets = [], list(combinations(range(len(themes)), 2))
+    while sets:
+        counts = records.mapInArrow(count_sets(sets, themes), "number bigint, records bigint").groupBy("number").agg(
+            F.sum("records").alias("records")).where(F.col("records") >= least).collect()
+        found = {sets[row["number"]]: row["records"] for row in counts}
+        topics += [{"themes": ";".join(themes[i] for i in s), "size": len(s), "records": n} for s, n in found.items() if len(s) >= 3]
+        sets = larger_sets(found)
+    return spark.createDataFrame(pa.Table.from_pylist(topics, pa.schema(
+        {"themes": pa.string(), "size": pa.int32(), "records": pa.int64()})))
 
 
 THEME_ITEMSETS_SQL = f"""

@@ -11,7 +11,7 @@ import pytest
 
 from newsindex.plans.articles import theme_counts_daily, volume_index
 from newsindex.plans.events import bilateral_matrix
-from newsindex.plans.patterns import change_points, pair_change_points, theme_bursts
+from newsindex.plans.patterns import change_points, count_sets, pair_change_points, theme_bursts, theme_itemsets
 from tests.conftest import data_dir
 
 
@@ -99,3 +99,26 @@ def test_segments_hold_every_day_once(spark, tables):
             assert s["level"] == pytest.approx(sum(v for _, v in part) / len(part))
             at += s["days"]
         assert at == len(values)
+
+
+def test_topics_of_odd_records(spark, scratch_dir):
+    """Made-up records: repeated rows and themes, null and empty lists, a set of six themes and all its subsets."""
+    lists = ["A;B;C;D;E;F;"] * 2 + ["F;E;D;C;B;A;A;", "b;A;C", "b;C;A;;", "C;A;b;B;", "A;B", "", None, ";;", "Z\u00e9;A"]
+    rows = [(f"20210101000000-{i}", themes, "gkg/2021/01/01/20210101000000.gkg.csv") for i, themes in enumerate(lists)]
+    spark.createDataFrame([*rows, rows[3]], "record_id string, themes string, source_file string").write.parquet(
+        f"{scratch_dir}/article_records.parquet")
+    held = [{t for t in (themes or "").split(";") if t} for themes in [*lists, lists[3]]]
+    for percent in (1.0, 20.0, 25.0, 30.0, 100.0):
+        want = {";".join(s): (k, n) for k in range(3, 8) for s in itertools.combinations(sorted(set().union(*held)), k)
+                if (n := sum(h.issuperset(s) for h in held)) and n * 100 >= percent * len(held)}
+        got = theme_itemsets(spark, scratch_dir, min_percent=percent).collect()
+        assert {r["themes"]: (r["size"], r["records"]) for r in got} == want and len(got) == len(want)
+
+
+def test_counting_topics_leaves_one_row_a_set_and_task(spark):
+    """However many records there are, and however many themes they hold."""
+    records = spark.range(0, 30_000, 1, 3).selectExpr(
+        "array_compact(array(if(id % 2 = 0, 'A', null), 'rare', if(id % 3 = 0, 'B', null), 'C', if(id % 5 = 0, 'D', null))) AS items")
+    counts = records.mapInArrow(count_sets([(0, 1), (0, 2, 3)], ["A", "B", "C", "D"]), "number bigint, records bigint").collect()
+    assert len(counts) == 6
+    assert [sum(r["records"] for r in counts if r["number"] == i) for i in (0, 1)] == [5_000, 3_000]
