reprint_adjusted_theme_index: profiles are ranked where they lie

Symptom: Over 80,402 records, 132 MB were shuffled for an input of about 30 MB.
Evidence: Profiles were sent once more only to rank their entries, and entries travelled as arrays. The smaller of two profiles was sent to three stretches of days for each rare entry, though the days near it rarely fall into more than two.
Fix: Entries are counted by hash in a list of fixed length, so profiles are ranked without a shuffle. Entries travel as one text. Stretches are longer, so that near days fall into two at most.
Effect: at 1 GB of input CPU 469 -> 487 s, shuffle 1.49 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 160 -> 160 MB; at 6 GB of input CPU 1256 -> 1223 s, shuffle 8.86 -> 6.07 GB, spill 1.34 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 285 -> 218 MB; with hot keys, at 1 GB of input CPU 465 -> 468 s, shuffle 1.49 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 160 -> 160 MB.

@@ -226,18 +226,24 @@ FROM pairs GROUP BY ALL HAVING followed_events > 0
 
 
 SKETCH_WORDS = 4
+#: Entries are counted by hash, in so many counts, whatever their number.
+COUNTS = 1 << 16
 
 
-def _sketch(entry: str) -> list[Column]:
-    """Aggregates that sum up a profile in ``SKETCH_WORDS`` * 64 bits, each set if an odd number of entries fall on it.
+def _sketch(hashes: str) -> list[Column]:
+    """Sums up a profile in ``SKETCH_WORDS`` * 64 bits, each set if an odd number of entries fall on it, by their ``hashes``.
 
     An entry that only one of two profiles has changes one bit, so their sketches never differ in more bits than
     the profiles in entries.
     """
-    place = F.pmod(F.xxhash64(entry), F.lit(64 * SKETCH_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-    return [F.bit_xor(F.when(place.between(64 * word, 64 * word + 63), bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{word}")
-            for word in range(SKETCH_WORDS)]
+    none = F.lit(0).cast("bigint")
+
+    def word(number: int) -> Column:
+        def bit(x: Column) -> Column:
+            return F.when(F.pmod(x, F.lit(SKETCH_WORDS)) == number,
+                          F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(x, 32).cast("int"))).otherwise(none)
+        return F.aggregate(hashes, none, lambda bits, x: bits.bitwiseXOR(bit(x))).alias(f"bits_{number}")
+    return [word(number) for number in range(SKETCH_WORDS)]
 
 
 def possibly_alike(profiles: DataFrame, similarity: float = 0.8, max_days: int = 3) -> DataFrame:
@@ -248,23 +254,26 @@ def possibly_alike(profiles: DataFrame, similarity: float = 0.8, max_days: int =
     common, and the busier the days, the more of them there are for each profile. Their sketches tell them apart
     where they meet, so such pairs are never shuffled.
     """
-    # Only entries that many profiles have need to be told from rare ones. There are fewer than PARTS of them for each
-    # entry of a mean profile, so they are broadcast, and a profile's entries stay in the task that unpacked them.
-    frequent = F.broadcast(profiles.select(F.explode("entries").alias("entry")).groupBy("entry").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") > profiles.count() / PARTS))
-    held = profiles.repartition("id").select("id", "date", F.explode("entries").alias("entry")).join(frequent, "entry", "left")
-    size, bits = F.size("ranked"), [f"bits_{word}" for word in range(SKETCH_WORDS)]
+    hashed = profiles.select("id", "date", "entries", F.transform("entries", lambda entry: F.xxhash64(entry)).alias("hashes"))
+    # Counts of one size for any number of entries, so all tasks get them and profiles are ranked where they lie.
+    counts = hashed.select(F.explode("hashes").alias("hash")).groupBy(F.pmod("hash", F.lit(COUNTS)).alias("id")).agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = profiles.sparkSession.range(COUNTS).join(counts, "id", "left").agg(
+        F.sort_array(F.collect_list(F.struct("id", F.coalesce("n", F.lit(0)).alias("n"))))["n"].alias("counts"))
+    size, bits = F.size("entries"), [f"bits_{word}" for word in range(SKETCH_WORDS)]
     few = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
     # A profile can miss fewer of its entries in one that is no smaller.
     fewer = (size - F.ceil(size * (2 * similarity / (1 + similarity)) - 1e-9) + 1).cast("int")
-    ranked = cut_lineage(held.groupBy("id", "date").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "entry"))).alias("ranked"), *_sketch("entry")).select(
-        "id", "date", size.alias("size"), *bits, F.slice("ranked", F.lit(1), few)["entry"].alias("rarest"), fewer.alias("fewer"),
-        F.floor(F.date_diff("date", F.lit("1970-01-01")) / (max_days + 1)).alias("stretch")))
-    larger = ranked.select("id", "date", "size", *bits, "stretch", F.explode("rarest").alias("entry"))
-    smaller = ranked.select(*(F.col(name).alias(f"other_{name}") for name in ("id", "date", "size", *bits)), "stretch",
-                            F.explode(F.slice("rarest", F.lit(1), F.col("fewer"))).alias("entry")).withColumn(
-        "stretch", F.explode(F.array(F.col("stretch") - 1, "stretch", F.col("stretch") + 1)))
+    ranked = F.sort_array(F.transform("entries", lambda entry: F.struct(
+        F.get("counts", F.pmod(F.xxhash64(entry), F.lit(COUNTS)).cast("int")).alias("n"), entry.alias("entry"))))["entry"]
+    ranked = cut_lineage(hashed.select("*", counts.scalar().alias("counts")).select(
+        "id", "date", size.alias("size"), *_sketch("hashes"), fewer.alias("fewer"), F.slice(ranked, F.lit(1), few).alias("rarest")))
+    # Days near a date fall into two stretches at most.
+    day, days = F.date_diff("date", F.lit("1970-01-01")), 2 * max_days + 1
+    larger = ranked.select("id", "date", "size", *bits, F.floor(day / days).alias("stretch"), F.explode("rarest").alias("entry"))
+    smaller = ranked.withColumn("stretch", F.explode(F.sequence(F.floor((day - max_days) / days), F.floor((day + max_days) / days)))).select(
+        *(F.col(name).alias(f"other_{name}") for name in ("id", "date", "size", *bits)), "stretch",
+        F.explode(F.slice("rarest", F.lit(1), F.col("fewer"))).alias("entry"))
     ordered = (F.col("other_size") < F.col("size")) | ((F.col("other_size") == F.col("size")) & (F.col("other_id") < F.col("id")))
     near = (F.abs(F.date_diff("date", "other_date")) <= max_days) & (F.col("other_size") / F.col("size") >= similarity)
     differing = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in bits), F.lit(0))
@@ -277,16 +286,17 @@ def possibly_alike(profiles: DataFrame, similarity: float = 0.8, max_days: int =
 def alike_profiles(profiles: DataFrame, similarity: float = 0.8, max_days: int = 3) -> DataFrame:
     """Pairs of profiles at most ``max_days`` apart that share ``similarity`` of all their entries: ``src, dst``.
 
-    ``profiles`` has ``id``, ``date`` and ``entries`` (distinct, not empty) and should be a checkpoint.
+    ``profiles`` has ``id``, ``date`` and ``entries`` (distinct, not empty, without commas) and should be a checkpoint.
     """
-    shared = F.size(F.array_intersect("src_entries", "dst_entries"))
-
+    # As one text, entries take less room in a shuffle than as an array.
     def entries_of(end: str) -> DataFrame:
-        return profiles.select(F.col("id").alias(end), F.col("entries").alias(f"{end}_entries"))
+        return profiles.select(F.col("id").alias(end), F.array_join("entries", ",").alias(f"{end}_entries"))
 
+    src, dst = (F.split(f"{end}_entries", ",") for end in ("src", "dst"))
+    shared = F.size(F.array_intersect(src, dst))
     return (possibly_alike(profiles, similarity, max_days)
             .join(entries_of("src"), "src").join(entries_of("dst"), "dst")
-            .where(shared / (F.size("src_entries") + F.size("dst_entries") - shared) >= similarity).select("src", "dst"))
+            .where(shared / (F.size(src) + F.size(dst) - shared) >= similarity).select("src", "dst"))
 
 
 def reprint_adjusted_theme_index(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
@@ -301,9 +311,9 @@ def reprint_adjusted_theme_index(spark: SparkSession, root: str, start: str = DE
         "record_id", day_key("record_id").alias("day"), to_number(primary_tone("tone")).alias("tone"),
         F.array_sort(F.array_distinct(tokens("gcam", ","))).alias("entries")).where(valid_day("day"))
     alone = F.when(F.size("entries") == 0, F.col("record_id"))
-    profiles = cut_lineage(records.groupBy("day", "entries", alone.alias("alone")).agg(
+    profiles = cut_lineage(records.groupBy("day", F.array_join("entries", ",").alias("entries"), alone.alias("alone")).agg(
         F.min("record_id").alias("id"), F.count(F.lit(1)).alias("records"), F.sum("tone").alias("total"),
-        F.count("tone").alias("n")).withColumn("date", day_to_date("day")))
+        F.count("tone").alias("n")).withColumns({"date": day_to_date("day"), "entries": tokens("entries", ",")}))
     links = alike_profiles(profiles.where("alone IS NULL"), similarity, max_days)
     reports = profiles.join(connected_components(profiles.select("id"), links), "id").groupBy("component").agg(
         F.min("day").alias("day"), F.sum("records").alias("records"),

@@ -8,7 +8,9 @@ from statistics import mean
 
 import pytest
 
+from newsindex.plans import network
 from newsindex.plans.network import alike_profiles, possibly_alike, reprint_adjusted_theme_index
+from newsindex.session import cut_lineage
 from tests.conftest import data_dir
 from tests.helpers import duck
 
@@ -95,3 +97,21 @@ def test_only_like_profiles_become_pairs(spark):
     assert {tuple(r) for r in alike_profiles(table).collect()} == alike
     possible = {tuple(r) for r in possibly_alike(table).collect()}
     assert possible >= alike and len(possible) < 2 * len(alike)
+
+
+def test_profiles_are_ranked_where_they_lie(spark, monkeypatch):
+    """Made-up profiles; before they are compared, none of them is shuffled."""
+    days = [dt.date(1969, 12, 29) + dt.timedelta(days=i) for i in range(12)]
+    profiles = [(f"{i:02}", day, ["a:1", "b:1", "\u00e9:1", "d:1", f"e:{i}"] * (i != 5)) for i, day in enumerate(days)]
+    profiles += [("same", days[0], ["a:1"]), ("date", None, ["a:1"]), ("none", days[0], None)]
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(network, "cut_lineage", noted)
+    found = alike_profiles(spark.createDataFrame(profiles, "id string, date date, entries array<string>"), similarity=0.6)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (f"{i:02}", f"{j:02}") for i in range(12) for j in range(i + 1, min(i + 4, 12)) if 5 not in (i, j)]
+    assert len(plans) == 1 and "Repartition" not in plans[0]
