op9_secret_scans: only texts with a match are taken apart

Symptom: The scan took 931 task seconds for each GB of documents, nearly all of them in one stage of regular expressions.
Evidence: The quick test before each pattern saved nothing, since the other branch of the condition needed the split text too. So every text was gone through two or three times for each of six patterns.
Fix: A text is split only after the test and one search found a match. Random-looking strings are looked for only where the text has another part of a credential, without which they aren't reported.
Effect: at 0.6 GB of input CPU 964 -> 251 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 73 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8827 -> 1184 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 200 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 396 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from newsindex.session import cut_lineage
 
 #: What is a secret by itself: kind, pattern, group with the secret, its least length, and
-#: a quick test that any text with a match passes.
+#: a quick test that any text with such a secret passes.
 SURE = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
      2, 8, r"[:=]"),
     ("access", r"AKIA[A-Z0-9]+", 0, 16, r"AKIA"),
     ("hex", r"[0-9a-f]{32,}", 0, 32, r"[0-9a-f]{32}"),
 ]
-#: Random-looking strings of 20 or more characters with a digit, a capital and a small letter.
+#: Random-looking strings of 20 or more characters with a digit, a capital and a small letter. The test is for
+#: the other parts of a credential, without which they aren't reported.
 WEAK = [("weak", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}",
-         0, 20, r"[A-Za-z0-9+/_-]{20}")]
+         0, 20, r"[:=]|AKIA")]
 #: Parts that complete a credential.
 PARTS = [
     ("account", r"""(?i)\b(user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([^\s"',;]+)""",
@@ -41,15 +42,19 @@ _ORDER = [kind for kind, *_ in SURE + WEAK]
 
 
 def _pieces(text: Column, kind: str, pattern: str, group: int, least: int, test: str) -> Column:
-    """For each match: its number, the length before it since the last one, its own, and if it counts."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    zipped = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    found = F.transform(zipped, lambda x, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("number"), F.length(x["gap"]).alias("gap"),
-        F.length(x["match"]).alias("length"), (F.length(x["value"]) >= least).alias("counts")))
+    """For each match: its number, the length before it since the last one, its own, and if it counts.
+
+    Few texts have a match, so only these are split.
+    """
+    lists = [F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")]
+    if group:
+        lists.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    found = F.transform(F.arrays_zip(*lists), lambda x, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("number"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"),
+        (F.length(x["value" if group else "match"]) >= least).alias("counts")))
     found = F.filter(found, lambda x: x["length"].isNotNull())  # the text after the last match
-    return F.when(F.regexp_like(text, F.lit(test)), found).otherwise(F.filter(found, lambda x: F.lit(False)))
+    return F.coalesce(F.when(F.regexp_like(text, F.lit(test)) & F.regexp_like(text, F.lit(pattern)), found),
+                      F.array().cast("array<struct<kind:string,number:int,gap:int,length:int,counts:boolean>>"))
 
 
 def _secrets(texts: DataFrame, key: str, scope: int) -> DataFrame:

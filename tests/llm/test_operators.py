@@ -17,7 +17,7 @@ from newsindex.llm.mixing import mix_sources, mixed_documents
 from newsindex.llm.near_duplicates import choose_bands, keep_one_of_each, near_duplicates
 from newsindex.llm.quality import measure_documents, without_poor_documents
 from newsindex.llm.repeated_passages import remove_repeated_passages
-from newsindex.llm.secrets import find_secrets, without_secrets
+from newsindex.llm.secrets import PARTS, SURE, WEAK, _pieces, find_secrets, without_secrets
 from newsindex.llm.token_counts import count_tokens
 from newsindex.llm.toxicity import score_toxicity
 
@@ -136,6 +136,16 @@ def test_weak_secrets_need_another_part(spark):
     assert masked == {0: texts[0], 1: "é [secret] then [secret]"}
 
 
+def test_only_texts_that_can_hold_a_secret_are_split(spark):
+    # All credentials are made up for the test. A random-looking string needs another part in its text.
+    weak, key = "Zx9" + "aB3dE" * 6, "AKIA" + "Q7" * 8
+    texts = [f"see {weak} there", f"{weak} {key}", f"login: me {weak}", "Note: a = b, see http:// there", "", None]
+    rows = documents(spark, [(i, t, "a") for i, t in enumerate(texts)]).select("doc_id", *(
+        F.size(_pieces(F.coalesce("text", F.lit("")), *spec)).alias(spec[0]) for spec in SURE + WEAK + PARTS)).collect()
+    assert {r["doc_id"]: [kind for kind in r.asDict() if kind != "doc_id" and r[kind]] for r in rows} == {
+        0: [], 1: ["access", "weak"], 2: ["weak", "account"], 3: [], 4: [], 5: []}
+
+
 def test_no_row_keeps_its_secrets(spark):
     # All credentials are made up for the test.
     key, other = "AKIA" + "Q7" * 8, "0123456789abcdef" * 3
